@@ -9,7 +9,7 @@ Layout for scale
 ----------------
 A holder may own a large share of all rows, so the windows are not
 partitioned by holder alone.  Time is cut into blocks of ``block_days``
-(at least the longest frame).  Each row is processed in the partition
+(as long as the longest frame).  Each row is processed in the partition
 (holder, block) and is also copied, as context, into the next block, so a
 frame never needs rows outside its partition.  A holder's rows are thereby
 spread over as many tasks as it has blocks.  For the previous-row features
@@ -33,7 +33,7 @@ from cardwatch.functions.calendar import MICROS_PER_DAY
 SHORT_DAYS = 7
 LONG_DAYS = 30
 
-_OWN, _CONTEXT, _CARRY = 0, 1, 2
+_OWN, _CONTEXT, _CARRY, _PROBE_SHORT, _PROBE_LONG = 0, 1, 2, 3, 4
 
 # Columns the frames read; context and carry rows hold only these.
 _FRAME_INPUTS = ("transaction_id", "user_id", "amount", "merchant", "location", "card_present")
@@ -83,8 +83,10 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     )
 
 
-def _blocked_rows(tx: DataFrame, block_us: int, frame_us: int) -> DataFrame:
-    """Own rows, context copies for the next block, and carried last rows."""
+def _blocked_rows(tx: DataFrame, block_us: int, frame_us: int, probes: dict[int, int]) -> DataFrame:
+    """Own rows, context copies for the next block, carried last rows, and
+    probe rows (one per own row and entry of ``probes``, kind -> offset, at
+    ``t - offset`` in the own row's partition)."""
     base = tx.withColumns(
         {
             "_us": epoch_micros("timestamp"),
@@ -99,6 +101,16 @@ def _blocked_rows(tx: DataFrame, block_us: int, frame_us: int) -> DataFrame:
     context = narrow.filter(
         F.col("_us") >= (F.col("_blk") + 1) * F.lit(block_us) - F.lit(frame_us)
     ).withColumns({"_blk": F.col("_blk") + 1, "_kind": F.lit(_CONTEXT)})
+    probe_rows = [
+        base.select(
+            "user_id",
+            "transaction_id",
+            "_blk",
+            (F.col("_us") - F.lit(offset)).alias("_us"),
+            F.lit(kind).alias("_kind"),
+        )
+        for kind, offset in probes.items()
+    ]
 
     # The last row of each (holder, block); a block whose preceding block is
     # empty gets the holder's last earlier row as a carried row.
@@ -119,64 +131,162 @@ def _blocked_rows(tx: DataFrame, block_us: int, frame_us: int) -> DataFrame:
             F.lit(_CARRY).alias("_kind"),
         )
     )
-    return base.unionByName(context, allowMissingColumns=True).unionByName(
-        carried, allowMissingColumns=True
+    out = base.unionByName(context, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    for extra in probe_rows:
+        out = out.unionByName(extra, allowMissingColumns=True)
+    return out
+
+
+def _presence_islands(rows: DataFrame, part: list[str], col: str, frame_us: int) -> DataFrame:
+    """Flags for counting distinct ``col`` values in a sliding frame.
+
+    A value is present in the frame ``[t - N, t]`` of a row at ``t`` when it
+    occurs at some ``s`` with ``t - N <= s <= t``, that is when ``t`` lies in
+    the union of the intervals ``[s, s + N]`` of its occurrences.  Merging
+    those intervals per value gives islands; a row opens an island when the
+    previous occurrence of its value is more than N before it, and closes
+    one when the next is more than N after it.  The distinct count at ``t``
+    is the number of islands opened at or before ``t`` minus the number
+    whose last occurrence is before ``t - N``: two running totals.  Only
+    rows of the same partition are looked at, which is exact because every
+    occurrence that can fall in a frame is in the partition.
+    """
+    real = F.col("_kind").isin(_OWN, _CONTEXT)
+    seq = Window.partitionBy(*part, col).orderBy("_us", "transaction_id")
+    prev_us = F.lag("_us").over(seq)
+    next_us = F.lead("_us").over(seq)
+    present = real & F.col(col).isNotNull()
+    return rows.withColumns(
+        {
+            f"_open_{col}": F.when(
+                present & (prev_us.isNull() | (F.col("_us") - prev_us > F.lit(frame_us))), F.lit(1)
+            ).otherwise(F.lit(0)),
+            f"_close_{col}": F.when(
+                present & (next_us.isNull() | (next_us - F.col("_us") > F.lit(frame_us))), F.lit(1)
+            ).otherwise(F.lit(0)),
+        }
     )
 
 
-def transaction_features(
-    tx: DataFrame, block_days: int = LONG_DAYS, short_days: int = SHORT_DAYS, long_days: int = LONG_DAYS
-) -> DataFrame:
-    """Adds the calendar, previous-row and 7/30-day behaviour features.
+def _sliding_max_tails(rows: DataFrame, part: list[str], frames: dict[int, int]) -> DataFrame:
+    """Adds ``_tail_<kind>`` to each own row: the max of ``_amt`` over the
+    part of its frame ``[t - N, t]`` that lies in the sub-block before its
+    own (sub-blocks of length N).
 
-    All input columns are kept; one output row per input row.
+    The value is a running max in descending time over that sub-block, read
+    by the row's probe placed at ``t - N``, and handed back to the row
+    through a window on the transaction id.  The frame's other part, from
+    the start of the row's own sub-block to ``t``, is a running max in
+    ascending time computed by the caller.  Every frame grows one row at a
+    time, so the cost is linear after sorting.
     """
-    if block_days < long_days:
-        raise ValueError("block_days must cover the longest frame")
-    block_us = block_days * MICROS_PER_DAY
-    rows = _blocked_rows(tx, block_us, long_days * MICROS_PER_DAY)
+    out = rows
+    for kind, frame_us in frames.items():
+        sub = F.floor(F.col("_us") / F.lit(frame_us))
+        tail = (
+            Window.partitionBy(*part, sub.alias(f"_sub{kind}"))
+            .orderBy(F.col("_us").desc())
+            .rangeBetween(Window.unboundedPreceding, 0)
+        )
+        out = out.withColumn(f"_tail_{kind}", F.when(F.col("_kind") == F.lit(kind), F.max("_amt").over(tail)))
+    by_id = Window.partitionBy(*part, "transaction_id")
+    return out.withColumns({f"_tail_{k}": F.max(f"_tail_{k}").over(by_id) for k in frames})
+
+
+def transaction_features(tx: DataFrame, short_days: int = SHORT_DAYS, long_days: int = LONG_DAYS) -> DataFrame:
+    """Adds the calendar, previous-row and short/long-frame behaviour
+    features (7 and 30 days by default).
+
+    All input columns are kept; one output row per input row.  Time blocks
+    are as long as the long frame.
+    """
+    if short_days > long_days:
+        raise ValueError("the short frame must not exceed the long frame")
+    block_us = long_days * MICROS_PER_DAY
+    short_us, long_us = short_days * MICROS_PER_DAY, long_days * MICROS_PER_DAY
+    rows = _blocked_rows(tx, block_us, long_us, {_PROBE_SHORT: short_us, _PROBE_LONG: long_us})
     part = ["user_id", "_blk"]
-    real = F.col("_kind") != F.lit(_CARRY)
-    amount = F.when(real, F.col("amount"))
+    # One exchange places every row, copy and probe of a (holder, block)
+    # together; all windows below only sort within that partitioning.
+    rows = rows.repartition(*part)
+    real = F.col("_kind").isin(_OWN, _CONTEXT)
+    rows = rows.withColumn("_amt", F.when(real, F.col("amount")))
+    rows = _presence_islands(rows, part, "merchant", long_us)
+    rows = _presence_islands(rows, part, "location", long_us)
+    rows = _sliding_max_tails(rows, part, {_PROBE_SHORT: short_us, _PROBE_LONG: long_us})
+    # Heads of the max frames: running max within the row's own sub-block.
+    # The long frame's sub-block is the block itself (block_days == long
+    # frame), so its head shares the running window below.
+    short_head = (
+        Window.partitionBy(*part, F.floor(F.col("_us") / F.lit(short_us)).alias("_sub_short"))
+        .orderBy("_us")
+        .rangeBetween(Window.unboundedPreceding, 0)
+    )
+    rows = rows.withColumn("_head_short", F.max("_amt").over(short_head))
     inputs = {
         "_n": F.when(real, F.lit(1)).otherwise(F.lit(0)),
         "_na": F.when(real & F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
-        "_s": amount,
-        "_q": amount * amount,
+        "_s": F.col("_amt"),
+        "_q": F.col("_amt") * F.col("_amt"),
         "_cnp": F.when(real & (F.col("card_present") == F.lit(False)), F.lit(1)).otherwise(F.lit(0)),
+        "_open_merchant": F.col("_open_merchant"),
+        "_close_merchant": F.col("_close_merchant"),
+        "_open_location": F.col("_open_location"),
+        "_close_location": F.col("_close_location"),
     }
+    # Previous row in sequence among own, context and carried rows (probes
+    # carry a NULL struct and are skipped).  Its sort on (time, id) also
+    # serves the running windows, which order by time alone.
+    sequenced = F.when(
+        F.col("_kind").isin(_OWN, _CONTEXT, _CARRY), F.struct(F.col("amount").alias("a"), F.col("location").alias("l"))
+    )
+    seq = (
+        Window.partitionBy(*part)
+        .orderBy("_us", "transaction_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = rows.withColumn("_prev", F.last(sequenced, ignorenulls=True).over(seq))
     running = Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
-    with_running = rows.withColumns({f"{k}_run": F.sum(v).over(running) for k, v in inputs.items()})
+    own_block = F.floor(F.col("_us") / F.lit(long_us)) == F.col("_blk")
+    with_running = rows.withColumns(
+        {
+            **{f"{k}_run": F.sum(v).over(running) for k, v in inputs.items()},
+            "_head_long": F.max(F.when(own_block, F.col("_amt"))).over(running),
+        }
+    )
 
-    def before(days: int) -> Window:
-        return Window.partitionBy(*part).orderBy("_us").rangeBetween(
-            Window.unboundedPreceding, -days * MICROS_PER_DAY - 1
-        )
+    def before(frame_us: int) -> Window:
+        return Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, -frame_us - 1)
 
-    def sliding(days: int) -> Window:
-        return Window.partitionBy(*part).orderBy("_us").rangeBetween(-days * MICROS_PER_DAY, 0)
+    def last_before(k: str, frame_us: int) -> Column:
+        return F.coalesce(F.last(f"{k}_run").over(before(frame_us)), F.lit(0))
 
-    seq = Window.partitionBy(*part).orderBy("_us", "transaction_id")
     frames: dict[str, Column] = {}
-    for days in (short_days, long_days):
-        for k in inputs:
-            frames[f"{k}_{days}"] = F.col(f"{k}_run") - F.coalesce(
-                F.last(f"{k}_run").over(before(days)), F.lit(0)
-            )
-        frames[f"_max_{days}"] = F.max(amount).over(sliding(days))
-    frames["_merchants"] = F.size(F.collect_set(F.when(real, F.col("merchant"))).over(sliding(long_days)))
-    frames["_locations"] = F.size(F.collect_set(F.when(real, F.col("location"))).over(sliding(long_days)))
-    frames["_prev_amount"] = F.lag("amount").over(seq)
-    frames["_prev_location"] = F.lag("location").over(seq)
-    framed = with_running.withColumns(frames).filter(F.col("_kind") == F.lit(_OWN))
-
-    def avg(days: int) -> Column:
-        return F.try_divide(F.col(f"_s_{days}").cast("double"), F.col(f"_na_{days}").cast("double"))
-
-    def total(days: int) -> Column:
-        return F.when(F.col(f"_na_{days}") > 0, F.col(f"_s_{days}").cast("double"))
-
-    n30, s30, q30 = F.col(f"_na_{long_days}"), F.col(f"_s_{long_days}"), F.col(f"_q_{long_days}")
+    for label, frame_us in (("short", short_us), ("long", long_us)):
+        for k in ("_n", "_na", "_s", "_q", "_cnp"):
+            frames[f"{k}_{label}"] = F.col(f"{k}_run") - last_before(k, frame_us)
+    for col in ("merchant", "location"):
+        frames[f"_{col}s"] = F.col(f"_open_{col}_run") - last_before(f"_close_{col}", long_us)
+    framed = (
+        with_running.withColumns(frames)
+        .filter(F.col("_kind") == F.lit(_OWN))
+        .withColumns(
+            {
+                "_prev_amount": F.col("_prev.a"),
+                "_prev_location": F.col("_prev.l"),
+                "_max_short": F.greatest(F.col("_head_short"), F.col(f"_tail_{_PROBE_SHORT}")),
+                "_max_long": F.greatest(F.col("_head_long"), F.col(f"_tail_{_PROBE_LONG}")),
+            }
+        )
+    )
+
+    def avg(label: str) -> Column:
+        return F.try_divide(F.col(f"_s_{label}").cast("double"), F.col(f"_na_{label}").cast("double"))
+
+    def total(label: str) -> Column:
+        return F.when(F.col(f"_na_{label}") > 0, F.col(f"_s_{label}").cast("double"))
+
+    n30, s30, q30 = F.col("_na_long"), F.col("_s_long"), F.col("_q_long")
     variance_num = n30 * q30 - s30 * s30
     stddev = F.when(
         n30 >= 2,
@@ -185,24 +295,24 @@ def transaction_features(
     features = {
         "prev_transaction_amount": F.col("_prev_amount").cast("double"),
         "amount_diff_from_prev": (F.col("amount") - F.col("_prev_amount")).cast("double"),
-        f"transactions_last_{short_days}days": F.col(f"_n_{short_days}").cast("bigint"),
-        f"transactions_last_{long_days}days": F.col(f"_n_{long_days}").cast("bigint"),
-        f"avg_amount_last_{short_days}days": avg(short_days),
-        f"avg_amount_last_{long_days}days": avg(long_days),
-        f"max_amount_last_{short_days}days": F.col(f"_max_{short_days}").cast("double"),
-        f"max_amount_last_{long_days}days": F.col(f"_max_{long_days}").cast("double"),
-        f"total_amount_last_{short_days}days": total(short_days),
-        f"total_amount_last_{long_days}days": total(long_days),
+        f"transactions_last_{short_days}days": F.col("_n_short").cast("bigint"),
+        f"transactions_last_{long_days}days": F.col("_n_long").cast("bigint"),
+        f"avg_amount_last_{short_days}days": avg("short"),
+        f"avg_amount_last_{long_days}days": avg("long"),
+        f"max_amount_last_{short_days}days": F.col("_max_short").cast("double"),
+        f"max_amount_last_{long_days}days": F.col("_max_long").cast("double"),
+        f"total_amount_last_{short_days}days": total("short"),
+        f"total_amount_last_{long_days}days": total("long"),
         f"stddev_amount_last_{long_days}days": stddev,
-        "amount_vs_avg_ratio": F.try_divide(F.col("amount").cast("double"), avg(long_days)),
-        f"unique_merchants_last_{long_days}days": F.col("_merchants"),
+        "amount_vs_avg_ratio": F.try_divide(F.col("amount").cast("double"), avg("long")),
+        f"unique_merchants_last_{long_days}days": F.col("_merchants").cast("int"),
         "same_as_prev_location": F.when(
             F.col("location") == F.col("_prev_location"), F.lit(1)
         ).otherwise(F.lit(0)),
-        f"unique_locations_last_{long_days}days": F.col("_locations"),
-        f"card_not_present_last_{long_days}days": F.col(f"_cnp_{long_days}").cast("bigint"),
+        f"unique_locations_last_{long_days}days": F.col("_locations").cast("int"),
+        f"card_not_present_last_{long_days}days": F.col("_cnp_long").cast("bigint"),
         "card_not_present_ratio": F.try_divide(
-            F.col(f"_cnp_{long_days}").cast("double"), F.col(f"_n_{long_days}").cast("double")
+            F.col("_cnp_long").cast("double"), F.col("_n_long").cast("double")
         ),
     }
     out = calendar_features(framed).withColumns(features)

@@ -74,11 +74,19 @@ def feature_store_refresh_by_holder(
     return refreshed
 
 
+def _landed_snapshot(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Landed topic transactions written once to a run folder, so the
+    payloads are decoded once however often the job reads them."""
+    path = f"{new_run_dir(spark, job)}/landed"
+    write_table(landed_transactions(spark, tables_dir), path)
+    return read_back(spark, path)
+
+
 def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed topic transactions enriched against stored history and
     profiles, for rule scoring."""
     return enrichment.enrich_transactions(
-        landed_transactions(spark, tables_dir),
+        _landed_snapshot(spark, tables_dir, "enrich"),
         common.history(spark, tables_dir),
         common.profiles(spark, tables_dir),
     )
@@ -88,7 +96,7 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model inputs for landed topic transactions from rows no later than
     each one."""
     return feature_store.point_in_time_features(
-        landed_transactions(spark, tables_dir),
+        _landed_snapshot(spark, tables_dir, "point_in_time"),
         common.history(spark, tables_dir),
         common.profiles(spark, tables_dir),
     )

@@ -140,6 +140,30 @@ def first_delivery(acc: DataFrame) -> DataFrame:
     return acc.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def first_accepted_delivery(parsed: DataFrame) -> DataFrame:
+    """:func:`first_delivery` of the accepted records of ``parsed``.
+
+    Accepted records are ranked ahead of rejects within each id and the
+    acceptance test is applied after the ranking.  A filter placed before
+    the ranking would be moved under the projection by the optimizer and
+    would decode each payload once per reference to it.
+    """
+    accepted_first = F.when(F.col("reason").isNull(), F.lit(0)).otherwise(F.lit(1))
+    w = Window.partitionBy("transaction_id").orderBy(accepted_first, *delivery_order())
+    ranked = parsed.withColumn("_rank", F.row_number().over(w))
+    return ranked.filter((F.col("_rank") == 1) & F.col("reason").isNull()).drop("_rank")
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Records spread over all cores when the scan yields fewer partitions
+    than there are cores (one small file is one partition); decoding is
+    CPU-bound, so it is worth one exchange of the raw records then."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def land_transactions(records: DataFrame) -> DataFrame:
     """Typed transactions, one per id, from raw topic records."""
-    return first_delivery(accepted(parse_records(records))).select(*MESSAGE_FIELDS)
+    return first_accepted_delivery(parse_records(spread(records))).select(*MESSAGE_FIELDS)
