@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions.calendar import MICROS_PER_DAY
 from cardwatch.schemas import HISTORY_COLUMNS
 
 
@@ -85,3 +86,27 @@ def landing_replay_report(log: DataFrame) -> DataFrame:
             (F.col("_lo") != F.col("_hi")).alias("labels_changed"),
         )
     )
+
+
+def newest_first_positions(
+    df: DataFrame, key: str = "user_id", ts: str = "timestamp", tie: str = "transaction_id", block_days: int = 30
+) -> DataFrame:
+    """Adds ``position``: the row's rank within ``key``, newest ``ts`` first,
+    ties by ascending ``tie``; 1 is the newest.
+
+    Ranks are computed per (key, time block) and offset by the number of
+    the key's rows in newer blocks, taken from a small per-(key, block)
+    count.  A key with a large share of all rows is thereby ranked by as
+    many tasks as it has blocks instead of one.
+    """
+    block = F.floor(F.unix_micros(F.col(ts)) / F.lit(block_days * MICROS_PER_DAY))
+    blocked = df.withColumn("_blk", block)
+    within = Window.partitionBy(key, "_blk").orderBy(F.col(ts).desc(), F.col(tie).asc())
+    ranked = blocked.withColumn("_local", F.row_number().over(within))
+    counts = blocked.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(key).orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "_blk", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_offset"))
+    joined = ranked.join(offsets, [key, "_blk"], "left")
+    return joined.withColumn("position", (F.col("_local") + F.col("_offset")).cast("int")).drop(
+        "_blk", "_local", "_offset"
+    )

@@ -201,5 +201,4 @@ def layout_transactions_by_user(spark: SparkSession, tables_dir: str) -> DataFra
     laid_out = cur.hint("rebalance", "user_id").sortWithinPartitions("user_id", *order)
     write_table(laid_out, f"{run}/transactions_by_user")
     back = read_back(spark, f"{run}/transactions_by_user")
-    ranked = hist.latest_per_key(back, ["user_id"], order, n=2**31 - 1, rank_col="position")
-    return ranked.select(*HISTORY_COLUMNS, "position")
+    return hist.newest_first_positions(back).select(*HISTORY_COLUMNS, "position")
