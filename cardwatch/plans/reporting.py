@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.config import new_run_dir
 from cardwatch.functions import utc_date
 from cardwatch.operators import history as hist
-from cardwatch.operators import reports, scoring
+from cardwatch.operators import reports, scoring, velocity
 from cardwatch.plans import common
 from cardwatch.schemas import HISTORY_COLUMNS
 from cardwatch.sources import sinks
@@ -202,3 +202,15 @@ def layout_transactions_by_user(spark: SparkSession, tables_dir: str) -> DataFra
     write_table(laid_out, f"{run}/transactions_by_user")
     back = read_back(spark, f"{run}/transactions_by_user")
     return hist.newest_first_positions(back).select(*HISTORY_COLUMNS, "position")
+
+
+def holder_velocity_alerts(spark: SparkSession, tables_dir: str, max_per_hour: int = 5) -> DataFrame:
+    """Transactions after which the holder has more than ``max_per_hour``
+    transactions in the trailing hour (ties included)."""
+    return velocity.velocity_alerts(common.history(spark, tables_dir), max_per_hour)
+
+
+def new_location_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each holder's first transaction at a new location after their first
+    transaction overall."""
+    return velocity.new_location_transactions(common.history(spark, tables_dir))

@@ -45,3 +45,8 @@ def test_fraud_alert_records(spark, sf_dir, duck):
     assert_same(df, duck, statement("fraud_alert_records"), cols)
     assert df.select("status").distinct().collect()[0][0] == "NEW"
     assert df.select("alert_timestamp").distinct().count() == 1
+
+
+@pytest.mark.parametrize("name", ["holder_velocity_alerts", "new_location_transactions"])
+def test_activity_checks(spark, sf_dir, duck, name):
+    assert_same(getattr(reporting, name)(spark, sf_dir), duck, statement(name))

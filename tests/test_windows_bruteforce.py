@@ -178,3 +178,22 @@ def test_rules(spark):
     for r, (_, _, _, plain, additive) in zip(out, RULE_ROWS):
         assert r["plain"] == plain and r["additive"] == additive
     assert [r["reason"] for r in out][:3] == ["Normal transaction", "High amount transaction", "Foreign transaction"]
+
+
+def test_trailing_hour_matches_brute_force(spark):
+    from cardwatch.operators.velocity import trailing_activity
+
+    rnd = random.Random(7)
+    start = dt.datetime(2024, 1, 1, 22, tzinfo=UTC)
+    rows = []
+    for i in range(300):
+        # Dense activity around day boundaries so frames cross blocks.
+        ts = start + dt.timedelta(seconds=rnd.randint(0, 3 * 3600)) + DAY * rnd.randint(0, 2)
+        amount = None if rnd.random() < 0.1 else f"{rnd.uniform(1, 500):.2f}"
+        rows.append(_row(f"v{i:03d}", rnd.choice(["p", "q"]), ts, amount, "M", "X", True))
+    got = {r["transaction_id"]: r for r in trailing_activity(_tx(spark, rows)).collect()}
+    for r in rows:
+        frame = [x for x in rows if x[1] == r[1] and r[2] - dt.timedelta(hours=1) <= x[2] <= r[2]]
+        amounts = [float(x[3]) for x in frame if x[3] is not None]
+        assert got[r[0]]["frame_transactions"] == len(frame)
+        assert _close(got[r[0]]["frame_amount"], sum(amounts) if amounts else None, 1e-9)
