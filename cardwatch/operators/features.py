@@ -198,7 +198,9 @@ def transaction_features(tx: DataFrame, short_days: int = SHORT_DAYS, long_days:
     features (7 and 30 days by default).
 
     All input columns are kept; one output row per input row.  Time blocks
-    are as long as the long frame.
+    are as long as the long frame.  ``tx`` is read several times (rows,
+    context copies, probes, the per-block summary), so pass a stored table
+    rather than an expensive plan.
     """
     if short_days > long_days:
         raise ValueError("the short frame must not exceed the long frame")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.config import new_run_dir
 from cardwatch.operators.history import current_history
 from cardwatch.sources.tables import (
     MESSAGES,
@@ -24,6 +25,19 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_history(landing_log(spark, tables_dir))
 
 
+def history_snapshot(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """The current history written once (to ``run`` or a fresh run folder)
+    and read back.
+
+    Jobs that read the current history several times (a window layout with
+    copies, a self-join against per-holder totals) use this, so the landing
+    log is reduced once rather than once per reading.
+    """
+    path = f"{run or new_run_dir(spark, 'current_history')}/current_history"
+    history(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, PROFILES)
 

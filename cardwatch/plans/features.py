@@ -16,7 +16,7 @@ from cardwatch.sources.tables import read_back, write_table
 
 
 def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feats = features.transaction_features(common.history(spark, tables_dir))
+    feats = features.transaction_features(common.history_snapshot(spark, tables_dir))
     return feats.select("transaction_id", *features.FEATURE_COLUMNS)
 
 
@@ -39,9 +39,8 @@ def user_history_stats_30d(
 
 
 def write_feature_store(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    store = feature_store.build_feature_store(
-        common.history(spark, tables_dir), common.profiles(spark, tables_dir)
-    )
+    cur = common.history_snapshot(spark, tables_dir, f"{path}_input")
+    store = feature_store.build_feature_store(cur, common.profiles(spark, tables_dir))
     write_table(store, path)
     return read_back(spark, path)
 
@@ -62,7 +61,7 @@ def feature_store_refresh_by_holder(
     """
     since = since or dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
     log = common.landing_log(spark, tables_dir)
-    cur = common.history(spark, tables_dir)
+    cur = common.history_snapshot(spark, tables_dir)
     prof = common.profiles(spark, tables_dir)
     affected = feature_store.holders_with_new_rows(log, F.lit(since))
     refreshed = feature_store.refresh_feature_store(cur, prof, affected)
@@ -87,7 +86,7 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles, for rule scoring."""
     return enrichment.enrich_transactions(
         _landed_snapshot(spark, tables_dir, "enrich"),
-        common.history(spark, tables_dir),
+        common.history_snapshot(spark, tables_dir),
         common.profiles(spark, tables_dir),
     )
 
@@ -97,6 +96,6 @@ def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     each one."""
     return feature_store.point_in_time_features(
         _landed_snapshot(spark, tables_dir, "point_in_time"),
-        common.history(spark, tables_dir),
+        common.history_snapshot(spark, tables_dir),
         common.profiles(spark, tables_dir),
     )

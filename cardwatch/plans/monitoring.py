@@ -65,7 +65,7 @@ def profile_as_of_transaction(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _labelled_rule_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = common.history(spark, tables_dir)
+    cur = common.history_snapshot(spark, tables_dir)
     plain = evaluation.labelled_scores(scoring.rule_score_reason(cur), "plain")
     additive = evaluation.labelled_scores(scoring.additive_rescore(cur, cur), "additive")
     return plain.unionByName(additive)

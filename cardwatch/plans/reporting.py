@@ -28,7 +28,7 @@ def _plain_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _additive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = common.history(spark, tables_dir)
+    cur = common.history_snapshot(spark, tables_dir)
     return scoring.additive_rescore(cur, cur)
 
 
@@ -86,7 +86,7 @@ def batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     statistics snapshots and return how many transactions and alerts it saw.
     """
     run = new_run_dir(spark, "batch_reports")
-    cur = common.history(spark, tables_dir)
+    cur = common.history_snapshot(spark, tables_dir, run)
     scored = scoring.rule_score_reason(cur)
     write_table(reports.user_statistics(cur), f"{run}/user_statistics")
     write_table(reports.merchant_statistics(cur), f"{run}/merchant_statistics")
