@@ -24,6 +24,7 @@ def _row(tid, user, ts, amount, merchant, location, present):
     return (tid, user, ts, None if amount is None else Decimal(amount), merchant, location, present, "visa")
 
 
+# Made-up rows for one holder, chosen to sit on frame edges.
 FRAME_ROWS = [
     _row("t1", "u", dt.datetime(2024, 1, 1, tzinfo=UTC), "10", "A", "X", True),
     _row("t2", "u", dt.datetime(2024, 1, 8, tzinfo=UTC), "20", "A", "X", False),
@@ -121,6 +122,7 @@ def _brute(rows):
 
 
 def _random_rows(seed, n):
+    """Made-up transactions for the test: random times, amounts and text."""
     rnd = random.Random(seed)
     start = dt.datetime(2024, 1, 1, tzinfo=UTC)
     rows = []
