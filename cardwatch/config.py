@@ -40,3 +40,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that belongs to one invocation of ``job``."""
     return f"{shared_dir(spark)}/cardwatch-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder for ``DataFrame.checkpoint``, set from
+    :func:`shared_dir` when the context has none yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_dir(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder

@@ -7,19 +7,34 @@ transaction_id).
 
 Layout for scale
 ----------------
-A holder may own a large share of all rows, so the windows are not
-partitioned by holder alone.  Time is cut into blocks of ``block_days``
-(as long as the longest frame).  Each row is processed in the partition
-(holder, block) and is also copied, as context, into the next block, so a
-frame never needs rows outside its partition.  A holder's rows are thereby
-spread over as many tasks as it has blocks.  For the previous-row features
-of a block whose preceding block is empty, the last earlier row of the
-holder is carried in from a small per-(holder, block) summary.
-
-Counts, sums and sums of squares over a frame are differences of two
-running totals (frames that grow by one row at a time, so linear in the
-partition size) and are exact decimals; only the maxima and the distinct
-counts use sliding frames.
+A holder may own a large share of all rows, so no window is partitioned by
+holder alone, and no partition needs a whole frame of a holder's rows.
+Time is cut into short blocks (one day by default) and every frame quantity
+is written as a value *at an instant*, computed from a running value inside
+the instant's (holder, block) partition plus an offset from a small
+per-(holder, block) summary:
+
+* counts, exact decimal sums and sums of squares, card-not-present counts:
+  running totals; a frame total is the total at ``t`` minus the total just
+  before ``t - N``, read by a probe row placed at that instant;
+* distinct merchants and locations: a value is present in a frame when ``t``
+  lies in the union of ``[s, s + N]`` over its occurrences ``s``; merging
+  those intervals gives islands, and the distinct count is the number of
+  islands opened by ``t`` minus those closed before ``t - N`` (two running
+  totals).  Opening and closing need the previous and next occurrence of the
+  value, taken within the block or from neighbouring blocks' summaries;
+* maxima: time is cut into sub-blocks of N; the frame of ``t`` is the head
+  of its sub-block up to ``t`` (a running max, plus earlier blocks of the
+  sub-block) and the tail of the previous sub-block from ``t - N`` (a
+  descending running max read by a probe, plus later blocks);
+* the previous row: the last earlier row of the block, or the last row of
+  the holder's latest earlier block.
+
+All windows run on narrow rows after one exchange on (holder, block) and
+are checkpointed once (the call runs that part eagerly); the results meet
+the full rows in one join on the transaction id.  Work per
+task is bounded by a block of one holder, and every frame grows one row at
+a time.
 """
 
 from __future__ import annotations
@@ -27,17 +42,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.config import ensure_checkpoint_dir
 from cardwatch.functions import day_of_week, epoch_micros, hour_of_day, is_weekend
-from cardwatch.functions.calendar import MICROS_PER_DAY
+from cardwatch.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
 
 SHORT_DAYS = 7
 LONG_DAYS = 30
 
-_OWN, _CONTEXT, _CARRY, _PROBE_SHORT, _PROBE_LONG = 0, 1, 2, 3, 4
-
-# Columns the frames read; context and carry rows hold only these.
-_FRAME_INPUTS = ("transaction_id", "user_id", "amount", "merchant", "location", "card_present")
-
 BEHAVIOUR_COLUMNS = (
     "transactions_last_7days",
     "transactions_last_30days",
@@ -83,239 +94,238 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     )
 
 
-def _blocked_rows(tx: DataFrame, block_us: int, frame_us: int, probes: dict[int, int]) -> DataFrame:
-    """Own rows, context copies for the next block, carried last rows, and
-    probe rows (one per own row and entry of ``probes``, kind -> offset, at
-    ``t - offset`` in the own row's partition)."""
-    base = tx.withColumns(
-        {
-            "_us": epoch_micros("timestamp"),
-        }
-    ).withColumns(
-        {
-            "_blk": F.floor(F.col("_us") / F.lit(block_us)),
-            "_kind": F.lit(_OWN),
-        }
+# Row kinds in the windowed stream.
+_OWN, _LOW_SHORT, _LOW_LONG, _TAIL_SHORT, _TAIL_LONG, _SUM_MERCHANT, _SUM_LOCATION, _SUM_PREV = range(8)
+_PROBES = {_LOW_SHORT: "short", _LOW_LONG: "long", _TAIL_SHORT: "short", _TAIL_LONG: "long"}
+_TOTALS = ("_n", "_na", "_s", "_q", "_cnp", "_open_merchant", "_close_merchant", "_open_location", "_close_location")
+
+
+def _value_summary(own: DataFrame, col: str, kind: int) -> DataFrame:
+    """Per (holder, value, block): the previous block's last and the next
+    block's first occurrence of the value."""
+    per_block = (
+        own.filter(F.col(col).isNotNull())
+        .groupBy("user_id", col, "_b")
+        .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
     )
-    narrow = base.select(*_FRAME_INPUTS, "_us", "_blk")
-    context = narrow.filter(
-        F.col("_us") >= (F.col("_blk") + 1) * F.lit(block_us) - F.lit(frame_us)
-    ).withColumns({"_blk": F.col("_blk") + 1, "_kind": F.lit(_CONTEXT)})
-    probe_rows = [
-        base.select(
-            "user_id",
-            "transaction_id",
-            "_blk",
-            (F.col("_us") - F.lit(offset)).alias("_us"),
-            F.lit(kind).alias("_kind"),
-        )
-        for kind, offset in probes.items()
-    ]
+    w = Window.partitionBy("user_id", col).orderBy("_b")
+    return per_block.select(
+        "user_id",
+        col,
+        "_b",
+        F.lag("_last").over(w).alias("_prev_last"),
+        F.lead("_first").over(w).alias("_next_first"),
+        F.lit(kind).alias("_kind"),
+    )
+
 
-    # The last row of each (holder, block); a block whose preceding block is
-    # empty gets the holder's last earlier row as a carried row.
-    last = narrow.groupBy("user_id", "_blk").agg(
+def _previous_row_summary(own: DataFrame) -> DataFrame:
+    """Per (holder, block): the last row of the holder's latest earlier block."""
+    last = own.groupBy("user_id", "_b").agg(
         F.max(F.struct("_us", "transaction_id", "amount", "location")).alias("_last")
     )
-    by_block = Window.partitionBy("user_id").orderBy("_blk")
-    carried = (
-        last.withColumn("_prev", F.lag(F.struct("_blk", "_last")).over(by_block))
-        .filter(F.col("_prev._blk") < F.col("_blk") - 1)
-        .select(
-            "user_id",
-            "_blk",
-            F.col("_prev._last._us").alias("_us"),
-            F.col("_prev._last.transaction_id").alias("transaction_id"),
-            F.col("_prev._last.amount").alias("amount"),
-            F.col("_prev._last.location").alias("location"),
-            F.lit(_CARRY).alias("_kind"),
-        )
-    )
-    out = base.unionByName(context, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
-    for extra in probe_rows:
-        out = out.unionByName(extra, allowMissingColumns=True)
-    return out
-
-
-def _presence_islands(rows: DataFrame, part: list[str], col: str, frame_us: int) -> DataFrame:
-    """Flags for counting distinct ``col`` values in a sliding frame.
-
-    A value is present in the frame ``[t - N, t]`` of a row at ``t`` when it
-    occurs at some ``s`` with ``t - N <= s <= t``, that is when ``t`` lies in
-    the union of the intervals ``[s, s + N]`` of its occurrences.  Merging
-    those intervals per value gives islands; a row opens an island when the
-    previous occurrence of its value is more than N before it, and closes
-    one when the next is more than N after it.  The distinct count at ``t``
-    is the number of islands opened at or before ``t`` minus the number
-    whose last occurrence is before ``t - N``: two running totals.  Only
-    rows of the same partition are looked at, which is exact because every
-    occurrence that can fall in a frame is in the partition.
-    """
-    real = F.col("_kind").isin(_OWN, _CONTEXT)
-    seq = Window.partitionBy(*part, col).orderBy("_us", "transaction_id")
-    prev_us = F.lag("_us").over(seq)
-    next_us = F.lead("_us").over(seq)
-    present = real & F.col(col).isNotNull()
+    w = Window.partitionBy("user_id").orderBy("_b")
+    carried = F.struct(F.col("_last.amount").alias("a"), F.col("_last.location").alias("l"))
+    return last.select("user_id", "_b", F.lag(carried).over(w).alias("_carried"), F.lit(_SUM_PREV).alias("_kind"))
+
+
+def _islands(rows: DataFrame, part: list[str], col: str, kind: int, frame_us: int) -> DataFrame:
+    """Island open/close flags of ``col`` for own rows."""
+    own = F.col("_kind") == F.lit(_OWN)
+    seq = Window.partitionBy(*part, col).orderBy(F.col("_us").asc_nulls_first(), "transaction_id")
+    group = Window.partitionBy(*part, col)
+    prev_same = F.coalesce(F.lag("_us").over(seq), F.max(F.when(F.col("_kind") == kind, F.col("_prev_last"))).over(group))
+    next_same = F.coalesce(F.lead("_us").over(seq), F.max(F.when(F.col("_kind") == kind, F.col("_next_first"))).over(group))
+    present = own & F.col(col).isNotNull()
     return rows.withColumns(
         {
             f"_open_{col}": F.when(
-                present & (prev_us.isNull() | (F.col("_us") - prev_us > F.lit(frame_us))), F.lit(1)
+                present & (prev_same.isNull() | (F.col("_us") - prev_same > F.lit(frame_us))), F.lit(1)
             ).otherwise(F.lit(0)),
             f"_close_{col}": F.when(
-                present & (next_us.isNull() | (next_us - F.col("_us") > F.lit(frame_us))), F.lit(1)
+                present & (next_same.isNull() | (next_same - F.col("_us") > F.lit(frame_us))), F.lit(1)
             ).otherwise(F.lit(0)),
         }
     )
 
 
-def _sliding_max_tails(rows: DataFrame, part: list[str], frames: dict[int, int]) -> DataFrame:
-    """Adds ``_tail_<kind>`` to each own row: the max of ``_amt`` over the
-    part of its frame ``[t - N, t]`` that lies in the sub-block before its
-    own (sub-blocks of length N).
-
-    The value is a running max in descending time over that sub-block, read
-    by the row's probe placed at ``t - N``, and handed back to the row
-    through a window on the transaction id.  The frame's other part, from
-    the start of the row's own sub-block to ``t``, is a running max in
-    ascending time computed by the caller.  Every frame grows one row at a
-    time, so the cost is linear after sorting.
-    """
-    out = rows
-    for kind, frame_us in frames.items():
-        sub = F.floor(F.col("_us") / F.lit(frame_us))
-        tail = (
-            Window.partitionBy(*part, sub.alias(f"_sub{kind}"))
-            .orderBy(F.col("_us").desc())
-            .rangeBetween(Window.unboundedPreceding, 0)
+def _block_offsets(rows: DataFrame, block_us: int, frames: dict[str, int]) -> DataFrame:
+    """Per (holder, block): totals of all earlier blocks, and per frame the
+    max over earlier and later blocks of the same sub-block."""
+    totals = rows.groupBy("user_id", "_b").agg(
+        *[F.sum(f"{k}_in").alias(k) for k in _TOTALS],
+        F.max("_val").alias("_bmax"),
+    )
+    earlier = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    out = totals.select(
+        "user_id",
+        "_b",
+        "_bmax",
+        *[F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(f"{k}_off") for k in _TOTALS],
+    )
+    for label, frame_us in frames.items():
+        sub = F.floor(F.col("_b") * F.lit(block_us) / F.lit(frame_us))
+        before = Window.partitionBy("user_id", sub).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        after = Window.partitionBy("user_id", sub).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        out = out.withColumns(
+            {
+                f"_head_off_{label}": F.max("_bmax").over(before),
+                f"_tail_off_{label}": F.max("_bmax").over(after),
+            }
         )
-        out = out.withColumn(f"_tail_{kind}", F.when(F.col("_kind") == F.lit(kind), F.max("_amt").over(tail)))
-    by_id = Window.partitionBy(*part, "transaction_id")
-    return out.withColumns({f"_tail_{k}": F.max(f"_tail_{k}").over(by_id) for k in frames})
+    return out.drop("_bmax")
 
 
-def transaction_features(tx: DataFrame, short_days: int = SHORT_DAYS, long_days: int = LONG_DAYS) -> DataFrame:
-    """Adds the calendar, previous-row and short/long-frame behaviour
-    features (7 and 30 days by default).
-
-    All input columns are kept; one output row per input row.  Time blocks
-    are as long as the long frame.  ``tx`` is read several times (rows,
-    context copies, probes, the per-block summary), so pass a stored table
-    rather than an expensive plan.
-    """
-    if short_days > long_days:
-        raise ValueError("the short frame must not exceed the long frame")
-    block_us = long_days * MICROS_PER_DAY
-    short_us, long_us = short_days * MICROS_PER_DAY, long_days * MICROS_PER_DAY
-    rows = _blocked_rows(tx, block_us, long_us, {_PROBE_SHORT: short_us, _PROBE_LONG: long_us})
-    part = ["user_id", "_blk"]
-    # One exchange places every row, copy and probe of a (holder, block)
-    # together; all windows below only sort within that partitioning.
-    rows = rows.repartition(*part)
-    real = F.col("_kind").isin(_OWN, _CONTEXT)
-    rows = rows.withColumn("_amt", F.when(real, F.col("amount")))
-    rows = _presence_islands(rows, part, "merchant", long_us)
-    rows = _presence_islands(rows, part, "location", long_us)
-    rows = _sliding_max_tails(rows, part, {_PROBE_SHORT: short_us, _PROBE_LONG: long_us})
-    # Heads of the max frames: running max within the row's own sub-block.
-    # The long frame's sub-block is the block itself (block_days == long
-    # frame), so its head shares the running window below.
-    short_head = (
-        Window.partitionBy(*part, F.floor(F.col("_us") / F.lit(short_us)).alias("_sub_short"))
-        .orderBy("_us")
-        .rangeBetween(Window.unboundedPreceding, 0)
+def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -> DataFrame:
+    """One row per transaction with every frame quantity it needs: values at
+    ``t`` from the row itself, and values at ``t - N`` from its probes."""
+    blk = lambda us: F.floor(us / F.lit(block_us))
+    narrow = tx.select(
+        "transaction_id", "user_id", epoch_micros("timestamp").alias("_us"), "amount", "merchant", "location", "card_present"
     )
-    rows = rows.withColumn("_head_short", F.max("_amt").over(short_head))
+    own = narrow.withColumns({"_b": blk(F.col("_us")), "_kind": F.lit(_OWN)})
+    offsets = {_LOW_SHORT: short_us + 1, _LOW_LONG: long_us + 1, _TAIL_SHORT: short_us, _TAIL_LONG: long_us}
+    rows = own
+    for kind, offset in offsets.items():
+        probe = narrow.select(
+            "user_id", "transaction_id", (F.col("_us") - F.lit(offset)).alias("_us"), F.lit(kind).alias("_kind")
+        ).withColumn("_b", blk(F.col("_us")))
+        rows = rows.unionByName(probe, allowMissingColumns=True)
+    for col, kind in (("merchant", _SUM_MERCHANT), ("location", _SUM_LOCATION)):
+        rows = rows.unionByName(_value_summary(own, col, kind), allowMissingColumns=True)
+    rows = rows.unionByName(_previous_row_summary(own), allowMissingColumns=True)
+
+    part = ["user_id", "_b"]
+    rows = rows.repartition(*part)
+    rows = _islands(rows, part, "merchant", _SUM_MERCHANT, long_us)
+    rows = _islands(rows, part, "location", _SUM_LOCATION, long_us)
+
+    is_own = F.col("_kind") == F.lit(_OWN)
     inputs = {
-        "_n": F.when(real, F.lit(1)).otherwise(F.lit(0)),
-        "_na": F.when(real & F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
-        "_s": F.col("_amt"),
-        "_q": F.col("_amt") * F.col("_amt"),
-        "_cnp": F.when(real & (F.col("card_present") == F.lit(False)), F.lit(1)).otherwise(F.lit(0)),
-        "_open_merchant": F.col("_open_merchant"),
-        "_close_merchant": F.col("_close_merchant"),
-        "_open_location": F.col("_open_location"),
-        "_close_location": F.col("_close_location"),
+        "_n": F.when(is_own, F.lit(1)).otherwise(F.lit(0)),
+        "_na": F.when(is_own & F.col("amount").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+        "_s": F.when(is_own, F.col("amount")),
+        "_q": F.when(is_own, F.col("amount") * F.col("amount")),
+        "_cnp": F.when(is_own & (F.col("card_present") == F.lit(False)), F.lit(1)).otherwise(F.lit(0)),
+        **{f"_{e}_{c}": F.col(f"_{e}_{c}") for e in ("open", "close") for c in ("merchant", "location")},
     }
-    # Previous row in sequence among own, context and carried rows (probes
-    # carry a NULL struct and are skipped).  Its sort on (time, id) also
-    # serves the running windows, which order by time alone.
-    sequenced = F.when(
-        F.col("_kind").isin(_OWN, _CONTEXT, _CARRY), F.struct(F.col("amount").alias("a"), F.col("location").alias("l"))
+    rows = rows.withColumns({f"{k}_in": v for k, v in inputs.items()}).withColumn(
+        "_val", F.when(is_own, F.col("amount"))
     )
-    seq = (
-        Window.partitionBy(*part)
-        .orderBy("_us", "transaction_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows = rows.withColumn("_prev", F.last(sequenced, ignorenulls=True).over(seq))
-    running = Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
-    own_block = F.floor(F.col("_us") / F.lit(long_us)) == F.col("_blk")
-    with_running = rows.withColumns(
+    in_order = Window.partitionBy(*part).orderBy(F.col("_us").asc_nulls_first(), "transaction_id")
+    before_row = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns(
         {
-            **{f"{k}_run": F.sum(v).over(running) for k, v in inputs.items()},
-            "_head_long": F.max(F.when(own_block, F.col("_amt"))).over(running),
+            "_prev_in": F.last(
+                F.when(is_own, F.struct(F.col("amount").alias("a"), F.col("location").alias("l"))), ignorenulls=True
+            ).over(before_row),
+            "_carried_in": F.max(F.when(F.col("_kind") == F.lit(_SUM_PREV), F.col("_carried"))).over(
+                Window.partitionBy(*part)
+            ),
         }
     )
-
-    def before(frame_us: int) -> Window:
-        return Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, -frame_us - 1)
-
-    def last_before(k: str, frame_us: int) -> Column:
-        return F.coalesce(F.last(f"{k}_run").over(before(frame_us)), F.lit(0))
-
-    frames: dict[str, Column] = {}
-    for label, frame_us in (("short", short_us), ("long", long_us)):
-        for k in ("_n", "_na", "_s", "_q", "_cnp"):
-            frames[f"{k}_{label}"] = F.col(f"{k}_run") - last_before(k, frame_us)
-    for col in ("merchant", "location"):
-        frames[f"_{col}s"] = F.col(f"_open_{col}_run") - last_before(f"_close_{col}", long_us)
-    framed = (
-        with_running.withColumns(frames)
-        .filter(F.col("_kind") == F.lit(_OWN))
-        .withColumns(
-            {
-                "_prev_amount": F.col("_prev.a"),
-                "_prev_location": F.col("_prev.l"),
-                "_max_short": F.greatest(F.col("_head_short"), F.col(f"_tail_{_PROBE_SHORT}")),
-                "_max_long": F.greatest(F.col("_head_long"), F.col(f"_tail_{_PROBE_LONG}")),
-            }
-        )
+    running = Window.partitionBy(*part).orderBy(F.col("_us").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns(
+        {**{f"{k}_run": F.sum(f"{k}_in").over(running) for k in _TOTALS}, "_max_run": F.max("_val").over(running)}
     )
+    falling = Window.partitionBy(*part).orderBy(F.col("_us").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_max_fall", F.max("_val").over(falling))
+    # The block totals are aggregated from these rows and joined back to
+    # them; a reliable checkpoint (in the shared checkpoint folder, kept
+    # across executor loss) stops Spark from computing the windows twice
+    # and keeps the (holder, block) partitioning for both uses.
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+
+    frames = {"short": short_us, "long": long_us}
+    joined = rows.join(_block_offsets(rows, block_us, frames), part, "left")
+
+    def at(k: str) -> Column:
+        return F.coalesce(F.col(f"{k}_run"), F.lit(0)) + F.col(f"{k}_off")
+
+    kind = F.col("_kind")
+    values = joined.select(
+        "transaction_id",
+        kind,
+        *[at(k).alias(k) for k in _TOTALS],
+        F.greatest(F.col("_max_run"), F.col("_head_off_short")).alias("_head_short"),
+        F.greatest(F.col("_max_run"), F.col("_head_off_long")).alias("_head_long"),
+        F.greatest(F.col("_max_fall"), F.col("_tail_off_short")).alias("_tail_short"),
+        F.greatest(F.col("_max_fall"), F.col("_tail_off_long")).alias("_tail_long"),
+        F.coalesce(F.col("_prev_in"), F.col("_carried_in")).alias("_prev"),
+    ).filter(kind.isin(_OWN, *_PROBES))
+
+    def pick(k: int, c: str) -> Column:
+        return F.max(F.when(kind == F.lit(k), F.col(c)))
+
+    picked = [
+        *[pick(_OWN, k).alias(f"{k}_now") for k in _TOTALS],
+        *[pick(_LOW_SHORT, k).alias(f"{k}_short") for k in ("_n", "_na", "_s")],
+        *[pick(_LOW_LONG, k).alias(f"{k}_long") for k in ("_n", "_na", "_s", "_q", "_cnp", "_close_merchant", "_close_location")],
+        pick(_OWN, "_head_short").alias("_head_short"),
+        pick(_OWN, "_head_long").alias("_head_long"),
+        pick(_TAIL_SHORT, "_tail_short").alias("_tail_short"),
+        pick(_TAIL_LONG, "_tail_long").alias("_tail_long"),
+        F.max(F.when(kind == F.lit(_OWN), F.col("_prev"))).alias("_prev"),
+    ]
+    return values.groupBy("transaction_id").agg(*picked)
 
-    def avg(label: str) -> Column:
-        return F.try_divide(F.col(f"_s_{label}").cast("double"), F.col(f"_na_{label}").cast("double"))
 
-    def total(label: str) -> Column:
-        return F.when(F.col(f"_na_{label}") > 0, F.col(f"_s_{label}").cast("double"))
+def transaction_features(
+    tx: DataFrame, short_days: int = SHORT_DAYS, long_days: int = LONG_DAYS, block_hours: int = 24
+) -> DataFrame:
+    """Adds the calendar, previous-row and short/long-frame behaviour
+    features (7 and 30 days by default).
 
-    n30, s30, q30 = F.col("_na_long"), F.col("_s_long"), F.col("_q_long")
-    variance_num = n30 * q30 - s30 * s30
+    All input columns are kept; one output row per input row, which must be
+    unique on ``transaction_id``.  ``block_hours`` must divide both frames.
+    """
+    short_us, long_us = short_days * MICROS_PER_DAY, long_days * MICROS_PER_DAY
+    block_us = block_hours * MICROS_PER_HOUR
+    if short_days > long_days or short_us % block_us or long_us % block_us:
+        raise ValueError("frames must be ordered and whole multiples of the block")
+    values = _instant_values(tx, short_us, long_us, block_us)
+    framed = tx.join(values, "transaction_id", "left")
+
+    def diff(k: str, label: str) -> Column:
+        return F.col(f"{k}_now") - F.coalesce(F.col(f"{k}_{label}"), F.lit(0))
+
+    n = {lab: diff("_n", lab) for lab in ("short", "long")}
+    na = {lab: diff("_na", lab) for lab in ("short", "long")}
+    total = {lab: diff("_s", lab) for lab in ("short", "long")}
+    q30 = diff("_q", "long")
+    cnp30 = diff("_cnp", "long")
+
+    def avg(lab: str) -> Column:
+        return F.try_divide(total[lab].cast("double"), na[lab].cast("double"))
+
+    variance_num = na["long"] * q30 - total["long"] * total["long"]
     stddev = F.when(
-        n30 >= 2,
-        F.sqrt(F.greatest(variance_num.cast("double"), F.lit(0.0)) / (n30 * (n30 - 1)).cast("double")),
+        na["long"] >= 2,
+        F.sqrt(F.greatest(variance_num.cast("double"), F.lit(0.0)) / (na["long"] * (na["long"] - 1)).cast("double")),
     )
     features = {
-        "prev_transaction_amount": F.col("_prev_amount").cast("double"),
-        "amount_diff_from_prev": (F.col("amount") - F.col("_prev_amount")).cast("double"),
-        f"transactions_last_{short_days}days": F.col("_n_short").cast("bigint"),
-        f"transactions_last_{long_days}days": F.col("_n_long").cast("bigint"),
+        "prev_transaction_amount": F.col("_prev.a").cast("double"),
+        "amount_diff_from_prev": (F.col("amount") - F.col("_prev.a")).cast("double"),
+        f"transactions_last_{short_days}days": n["short"].cast("bigint"),
+        f"transactions_last_{long_days}days": n["long"].cast("bigint"),
         f"avg_amount_last_{short_days}days": avg("short"),
         f"avg_amount_last_{long_days}days": avg("long"),
-        f"max_amount_last_{short_days}days": F.col("_max_short").cast("double"),
-        f"max_amount_last_{long_days}days": F.col("_max_long").cast("double"),
-        f"total_amount_last_{short_days}days": total("short"),
-        f"total_amount_last_{long_days}days": total("long"),
+        f"max_amount_last_{short_days}days": F.greatest("_head_short", "_tail_short").cast("double"),
+        f"max_amount_last_{long_days}days": F.greatest("_head_long", "_tail_long").cast("double"),
+        f"total_amount_last_{short_days}days": F.when(na["short"] > 0, total["short"].cast("double")),
+        f"total_amount_last_{long_days}days": F.when(na["long"] > 0, total["long"].cast("double")),
         f"stddev_amount_last_{long_days}days": stddev,
         "amount_vs_avg_ratio": F.try_divide(F.col("amount").cast("double"), avg("long")),
-        f"unique_merchants_last_{long_days}days": F.col("_merchants").cast("int"),
-        "same_as_prev_location": F.when(
-            F.col("location") == F.col("_prev_location"), F.lit(1)
-        ).otherwise(F.lit(0)),
-        f"unique_locations_last_{long_days}days": F.col("_locations").cast("int"),
-        f"card_not_present_last_{long_days}days": F.col("_cnp_long").cast("bigint"),
-        "card_not_present_ratio": F.try_divide(
-            F.col("_cnp_long").cast("double"), F.col("_n_long").cast("double")
-        ),
+        f"unique_merchants_last_{long_days}days": (
+            F.col("_open_merchant_now") - F.coalesce(F.col("_close_merchant_long"), F.lit(0))
+        ).cast("int"),
+        "same_as_prev_location": F.when(F.col("location") == F.col("_prev.l"), F.lit(1)).otherwise(F.lit(0)),
+        f"unique_locations_last_{long_days}days": (
+            F.col("_open_location_now") - F.coalesce(F.col("_close_location_long"), F.lit(0))
+        ).cast("int"),
+        f"card_not_present_last_{long_days}days": cnp30.cast("bigint"),
+        "card_not_present_ratio": F.try_divide(cnp30.cast("double"), n["long"].cast("double")),
     }
     out = calendar_features(framed).withColumns(features)
     return out.drop(*[c for c in out.columns if c.startswith("_")])
