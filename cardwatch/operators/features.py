@@ -344,7 +344,7 @@ def user_merchant_stats(tx: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_user_merchant_stats(tx: DataFrame, block_days: int = LONG_DAYS) -> DataFrame:
+def cumulative_user_merchant_stats(tx: DataFrame, block_days: int = 1) -> DataFrame:
     """Adds, per row, the count, mean, max and sample deviation of the
     amounts of the same holder and exact merchant with timestamp no later
     than the row's own (ties included).  Rows with a NULL merchant get NULLs.

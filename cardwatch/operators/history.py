@@ -89,7 +89,7 @@ def landing_replay_report(log: DataFrame) -> DataFrame:
 
 
 def newest_first_positions(
-    df: DataFrame, key: str = "user_id", ts: str = "timestamp", tie: str = "transaction_id", block_days: int = 30
+    df: DataFrame, key: str = "user_id", ts: str = "timestamp", tie: str = "transaction_id", block_days: int = 1
 ) -> DataFrame:
     """Adds ``position``: the row's rank within ``key``, newest ``ts`` first,
     ties by ascending ``tie``; 1 is the newest.
