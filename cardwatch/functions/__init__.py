@@ -16,7 +16,6 @@ from cardwatch.functions.labels import (
     boolean_feature,
     classify_score,
     fraud_label,
-    money_double,
     split_bucket,
 )
 from cardwatch.functions.rules import (
@@ -38,7 +37,6 @@ __all__ = [
     "fraud_label",
     "hour_of_day",
     "is_weekend",
-    "money_double",
     "serving_amount_ratio",
     "split_bucket",
     "utc_date",

@@ -25,11 +25,6 @@ def boolean_feature(flag: Column | str) -> Column:
     return F.coalesce(_col(flag).cast("int"), F.lit(0))
 
 
-def money_double(amount: Column | str) -> Column:
-    """A decimal amount as double, for reports and model inputs."""
-    return _col(amount).cast("double")
-
-
 def split_bucket(transaction_id: Column | str = "transaction_id", seed: int = 42) -> Column:
     """0-99 from the first 8 hex digits of md5('<seed>:<id>').
 
