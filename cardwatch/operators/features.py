@@ -179,7 +179,9 @@ def _block_offsets(rows: DataFrame, block_us: int, frames: dict[str, int]) -> Da
 def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -> DataFrame:
     """One row per transaction with every frame quantity it needs: values at
     ``t`` from the row itself, and values at ``t - N`` from its probes."""
-    blk = lambda us: F.floor(us / F.lit(block_us))
+    def blk(us: Column) -> Column:
+        return F.floor(us / F.lit(block_us))
+
     narrow = tx.select(
         "transaction_id", "user_id", epoch_micros("timestamp").alias("_us"), "amount", "merchant", "location", "card_present"
     )

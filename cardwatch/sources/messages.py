@@ -59,11 +59,11 @@ def _type_of(v: Column, field: str) -> Column:
 
 
 def _utc_time(text: Column) -> Column:
-    part = lambda i: F.regexp_extract(text, TIME_PATTERN, i)
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, TIME_PATTERN, i)
+
     fraction = F.regexp_extract(text, TIME_PATTERN, 7)
-    seconds = F.concat(part(6), F.when(fraction == "", F.lit("")).otherwise(fraction)).cast(
-        "decimal(8,6)"
-    )
+    seconds = F.concat(part(6), fraction).cast("decimal(8,6)")
     valid_clock = (part(4).cast("int") <= 23) & (part(5).cast("int") <= 59) & (part(6).cast("int") <= 59)
     stamp = F.try_make_timestamp(
         part(1).cast("int"),
