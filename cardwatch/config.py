@@ -19,22 +19,22 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a local session without the setting a fresh temporary folder is used
-    (as in tests); on a cluster the setting is required, because executors
-    on other hosts must see the same files.
+    Without the setting, the context's checkpoint folder is used; on a local
+    session without either, a fresh temporary folder becomes the context's
+    checkpoint folder (as in tests).  On a cluster the setting is required,
+    because executors on other hosts must see the same files.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach"
-        )
-    local = tempfile.mkdtemp(prefix="cardwatch-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -43,12 +43,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder for ``DataFrame.checkpoint``, set from
-    :func:`shared_dir` when the context has none yet."""
+    """The context's checkpoint folder for ``DataFrame.checkpoint``, set
+    below :func:`shared_dir` when the context has none yet."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    folder = f"{shared_dir(spark)}/checkpoints"
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return sc.getCheckpointDir()
