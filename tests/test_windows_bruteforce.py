@@ -199,3 +199,21 @@ def test_trailing_hour_matches_brute_force(spark):
         amounts = [float(x[3]) for x in frame if x[3] is not None]
         assert got[r[0]]["frame_transactions"] == len(frame)
         assert _close(got[r[0]]["frame_amount"], sum(amounts) if amounts else None, 1e-9)
+
+
+def test_features_at_sub_block_boundaries(spark):
+    # Made-up rows around 2024-01-18 00:00 UTC, a multiple of both 7 and 30
+    # days since the epoch, where a frame's maximum switches sub-blocks.
+    edge = dt.datetime(2024, 1, 18, tzinfo=UTC)
+    offsets = [-30 * DAY, -30 * DAY + dt.timedelta(microseconds=1), -7 * DAY, -DAY, dt.timedelta(0),
+               dt.timedelta(0), dt.timedelta(microseconds=1), 7 * DAY, 30 * DAY, 37 * DAY]
+    amounts = ["900.00", "5.00", "700.00", "3.00", "1.00", "2.00", "4.00", "6.00", "8.00", None]
+    rows = [
+        _row(f"e{i}", "u", edge + off, amt, "M" if i % 2 else "N", "X" if i % 3 else "Y", i % 2 == 0)
+        for i, (off, amt) in enumerate(zip(offsets, amounts))
+    ]
+    want = _brute(rows)
+    got = {r["transaction_id"]: r.asDict() for r in cumulative_user_merchant_stats(transaction_features(_tx(spark, rows))).collect()}
+    for tid, w in want.items():
+        for col, value in w.items():
+            assert _close(got[tid][col], value, 1e-9), (tid, col, got[tid][col], value)
