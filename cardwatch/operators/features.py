@@ -15,8 +15,9 @@ the instant's (holder, block) partition plus an offset from a small
 per-(holder, block) summary:
 
 * counts, exact decimal sums and sums of squares, card-not-present counts:
-  running totals; a frame total is the total at ``t`` minus the total just
-  before ``t - N``, read by a probe row placed at that instant;
+  running totals; a frame total is the total at ``t`` minus the total of
+  rows strictly before ``t - N``, read by a probe row placed at that
+  instant;
 * distinct merchants and locations: a value is present in a frame when ``t``
   lies in the union of ``[s, s + N]`` over its occurrences ``s``; merging
   those intervals gives islands, and the distinct count is the number of
@@ -26,7 +27,7 @@ per-(holder, block) summary:
 * maxima: time is cut into sub-blocks of N; the frame of ``t`` is the head
   of its sub-block up to ``t`` (a running max, plus earlier blocks of the
   sub-block) and the tail of the previous sub-block from ``t - N`` (a
-  descending running max read by a probe, plus later blocks);
+  descending running max read by the same probe, plus later blocks);
 * the previous row: the last earlier row of the block, or the last row of
   the holder's latest earlier block.
 
@@ -95,8 +96,9 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 # Row kinds in the windowed stream.
-_OWN, _LOW_SHORT, _LOW_LONG, _TAIL_SHORT, _TAIL_LONG, _SUM_MERCHANT, _SUM_LOCATION, _SUM_PREV = range(8)
-_PROBES = {_LOW_SHORT: "short", _LOW_LONG: "long", _TAIL_SHORT: "short", _TAIL_LONG: "long"}
+# A probe sits at ``t - N`` for N in the two frames: totals read there cover
+# rows strictly before it, maxima rows at or after it.
+_OWN, _PROBE_SHORT, _PROBE_LONG, _SUM_MERCHANT, _SUM_LOCATION, _SUM_PREV = range(6)
 _TOTALS = ("_n", "_na", "_s", "_q", "_cnp", "_open_merchant", "_close_merchant", "_open_location", "_close_location")
 
 
@@ -186,7 +188,7 @@ def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -
         "transaction_id", "user_id", epoch_micros("timestamp").alias("_us"), "amount", "merchant", "location", "card_present"
     )
     own = narrow.withColumns({"_b": blk(F.col("_us")), "_kind": F.lit(_OWN)})
-    offsets = {_LOW_SHORT: short_us + 1, _LOW_LONG: long_us + 1, _TAIL_SHORT: short_us, _TAIL_LONG: long_us}
+    offsets = {_PROBE_SHORT: short_us, _PROBE_LONG: long_us}
     rows = own
     for kind, offset in offsets.items():
         probe = narrow.select(
@@ -226,9 +228,20 @@ def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -
             ),
         }
     )
-    running = Window.partitionBy(*part).orderBy(F.col("_us").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
+    by_time = Window.partitionBy(*part).orderBy(F.col("_us").asc_nulls_first())
+    running = by_time.rangeBetween(Window.unboundedPreceding, 0)
+    strictly_before = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    is_probe = F.col("_kind").isin(_PROBE_SHORT, _PROBE_LONG)
     rows = rows.withColumns(
-        {**{f"{k}_run": F.sum(f"{k}_in").over(running) for k in _TOTALS}, "_max_run": F.max("_val").over(running)}
+        {
+            **{
+                f"{k}_run": F.when(is_probe, F.sum(f"{k}_in").over(strictly_before)).otherwise(
+                    F.sum(f"{k}_in").over(running)
+                )
+                for k in _TOTALS
+            },
+            "_max_run": F.max("_val").over(running),
+        }
     )
     falling = Window.partitionBy(*part).orderBy(F.col("_us").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_max_fall", F.max("_val").over(falling))
@@ -255,19 +268,19 @@ def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -
         F.greatest(F.col("_max_fall"), F.col("_tail_off_short")).alias("_tail_short"),
         F.greatest(F.col("_max_fall"), F.col("_tail_off_long")).alias("_tail_long"),
         F.coalesce(F.col("_prev_in"), F.col("_carried_in")).alias("_prev"),
-    ).filter(kind.isin(_OWN, *_PROBES))
+    ).filter(kind.isin(_OWN, _PROBE_SHORT, _PROBE_LONG))
 
     def pick(k: int, c: str) -> Column:
         return F.max(F.when(kind == F.lit(k), F.col(c)))
 
     picked = [
         *[pick(_OWN, k).alias(f"{k}_now") for k in _TOTALS],
-        *[pick(_LOW_SHORT, k).alias(f"{k}_short") for k in ("_n", "_na", "_s")],
-        *[pick(_LOW_LONG, k).alias(f"{k}_long") for k in ("_n", "_na", "_s", "_q", "_cnp", "_close_merchant", "_close_location")],
+        *[pick(_PROBE_SHORT, k).alias(f"{k}_short") for k in ("_n", "_na", "_s")],
+        *[pick(_PROBE_LONG, k).alias(f"{k}_long") for k in ("_n", "_na", "_s", "_q", "_cnp", "_close_merchant", "_close_location")],
         pick(_OWN, "_head_short").alias("_head_short"),
         pick(_OWN, "_head_long").alias("_head_long"),
-        pick(_TAIL_SHORT, "_tail_short").alias("_tail_short"),
-        pick(_TAIL_LONG, "_tail_long").alias("_tail_long"),
+        pick(_PROBE_SHORT, "_tail_short").alias("_tail_short"),
+        pick(_PROBE_LONG, "_tail_long").alias("_tail_long"),
         F.max(F.when(kind == F.lit(_OWN), F.col("_prev"))).alias("_prev"),
     ]
     return values.groupBy("transaction_id").agg(*picked)
