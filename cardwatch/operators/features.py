@@ -16,7 +16,7 @@ per-(holder, block) summary:
 
 * counts, exact decimal sums and sums of squares, card-not-present counts:
   running totals; a frame total is the total at ``t`` minus the total of
-  rows strictly before ``t - N``, read by a probe row placed at that
+  rows before ``t - N``, read by a probe row placed just before that
   instant;
 * distinct merchants and locations: a value is present in a frame when ``t``
   lies in the union of ``[s, s + N]`` over its occurrences ``s``; merging
@@ -96,8 +96,9 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 # Row kinds in the windowed stream.
-# A probe sits at ``t - N`` for N in the two frames: totals read there cover
-# rows strictly before it, maxima rows at or after it.
+# A probe for frame N sits one microsecond before ``t - N``, in the block of
+# ``t - N``: running totals read there cover rows before ``t - N``, and the
+# descending max one microsecond after it covers rows from ``t - N`` on.
 _OWN, _PROBE_SHORT, _PROBE_LONG, _SUM_MERCHANT, _SUM_LOCATION, _SUM_PREV = range(6)
 _TOTALS = ("_n", "_na", "_s", "_q", "_cnp", "_open_merchant", "_close_merchant", "_open_location", "_close_location")
 
@@ -191,9 +192,14 @@ def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -
     offsets = {_PROBE_SHORT: short_us, _PROBE_LONG: long_us}
     rows = own
     for kind, offset in offsets.items():
+        start = F.col("_us") - F.lit(offset)
         probe = narrow.select(
-            "user_id", "transaction_id", (F.col("_us") - F.lit(offset)).alias("_us"), F.lit(kind).alias("_kind")
-        ).withColumn("_b", blk(F.col("_us")))
+            "user_id",
+            "transaction_id",
+            (start - F.lit(1)).alias("_us"),
+            blk(start).alias("_b"),
+            F.lit(kind).alias("_kind"),
+        )
         rows = rows.unionByName(probe, allowMissingColumns=True)
     for col, kind in (("merchant", _SUM_MERCHANT), ("location", _SUM_LOCATION)):
         rows = rows.unionByName(_value_summary(own, col, kind), allowMissingColumns=True)
@@ -228,22 +234,12 @@ def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -
             ),
         }
     )
-    by_time = Window.partitionBy(*part).orderBy(F.col("_us").asc_nulls_first())
-    running = by_time.rangeBetween(Window.unboundedPreceding, 0)
-    strictly_before = by_time.rangeBetween(Window.unboundedPreceding, -1)
-    is_probe = F.col("_kind").isin(_PROBE_SHORT, _PROBE_LONG)
+    running = Window.partitionBy(*part).orderBy(F.col("_us").asc_nulls_first()).rangeBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns(
-        {
-            **{
-                f"{k}_run": F.when(is_probe, F.sum(f"{k}_in").over(strictly_before)).otherwise(
-                    F.sum(f"{k}_in").over(running)
-                )
-                for k in _TOTALS
-            },
-            "_max_run": F.max("_val").over(running),
-        }
+        {**{f"{k}_run": F.sum(f"{k}_in").over(running) for k in _TOTALS}, "_max_run": F.max("_val").over(running)}
     )
-    falling = Window.partitionBy(*part).orderBy(F.col("_us").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
+    # Descending time: rows from one microsecond after the current row on.
+    falling = Window.partitionBy(*part).orderBy(F.col("_us").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_max_fall", F.max("_val").over(falling))
     # The block totals are aggregated from these rows and joined back to
     # them; a reliable checkpoint (in the shared checkpoint folder, kept
