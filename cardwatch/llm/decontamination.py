@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from cardwatch.llm.sequences import chunks, ranges, text_buffer, word_hashes, word_spans
 
@@ -184,7 +183,7 @@ def _search(tests: TestWindows, item_ids: np.ndarray, shard_bytes: int):
             )
 
     # Not deterministic, so that a later filter doesn't run it a second time.
-    return F.arrow_udf(search, HITS, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(search, HITS).asNondeterministic()
 
 
 def contamination(

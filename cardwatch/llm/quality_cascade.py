@@ -91,7 +91,7 @@ def default_rules() -> list[Rule]:
         Rule("repeated lines", 100 * repeated_lines(text) > 50 * lines),
         Rule("symbols", 100 * symbol_count(text) > 30 * n_words),
         Rule("capitals", 100 * shouted > 50 * n_words),
-        Rule("word length", ~let(word_characters(words) / n_words, lambda mean: mean.between(2, 15))),
+        Rule("word length", ~let(word_characters(words), lambda size: size.between(2 * n_words, 15 * n_words))),
     ]
 
 

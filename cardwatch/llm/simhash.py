@@ -19,7 +19,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.tables import written
@@ -60,7 +59,7 @@ def fingerprint(shingle_words: int = 4):
             found = (majority(shingle_hashes((text.as_py() or "").encode(), shingle_words)) for text in texts)
             yield pa.array(np.fromiter(found, np.uint64, len(texts)).view(np.int64))
 
-    return F.arrow_udf(fingerprints, "long", ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(fingerprints, "long").asNondeterministic()
 
 
 def _ball(segments: np.ndarray) -> np.ndarray:

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from cardwatch.llm.repeats import Comparison, Elements, keyed, repeated_spans, words
 from cardwatch.llm.sequences import NOT_SPACE, chunks, covered, ranges, text_buffer, window_hashes, word_spans
@@ -108,7 +107,7 @@ def remove_repeated_passages(
     elements = words(length)
     texts = keyed(documents, id_column, text_column)
     spans = repeated_spans(texts, elements, extend_matches(elements))
-    cut = F.arrow_udf(_without_spans, KEPT, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    cut = F.arrow_udf(_without_spans, KEPT).asNondeterministic()
     kept = texts.join(spans, "key", "left").select("own", cut("text", "spans").alias("kept"))
     new = {"n_words": "kept.n_words", "n_removed": "kept.n_removed", text_column: "kept.text"}
     own = [F.col(new.pop(name) if name == text_column else f"own.`{name}`").alias(name) for name in documents.columns if name == text_column or name not in new]

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from cardwatch.llm.repeats import Comparison, Elements, characters, keyed, repeated_spans
 from cardwatch.llm.sequences import chunks, covered, mixed, ranges, text_buffer, window_hashes
@@ -188,7 +187,7 @@ def remove_repeated_strings(
     elements = characters(length)
     texts = keyed(documents, id_column, text_column)
     spans = repeated_spans(texts, elements, compare_suffixes(elements))
-    cut = F.arrow_udf(_without_spans, KEPT, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    cut = F.arrow_udf(_without_spans, KEPT).asNondeterministic()
     kept = texts.join(spans, "key", "left").select("own", cut("text", "spans").alias("cut"))
     new = ["n_bytes", "n_removed", "n_spans", "kept"]
     own = [F.col(f"own.`{name}`") for name in documents.columns if name not in new]
