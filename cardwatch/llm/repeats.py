@@ -130,22 +130,17 @@ def repeated_spans(texts: DataFrame, elements: Elements, compare: Comparison) ->
     elements of each text that lie in a window which occurs elsewhere too, in
     the same text or another.  Spans may overlap."""
     found = written(texts.select("key", "text").mapInArrow(stretches(elements), STRETCH), "stretches")
-    anchors = found.groupBy("anchor").agg(
-        (F.count("*") > 1).alias("elsewhere"),
-        F.bool_or("twice").alias("twice"),
-        (F.min("content") != F.max("content")).alias("varied"),
-    )
-    anchors = anchors.where("elsewhere OR twice").select("anchor", F.expr("varied OR NOT elsewhere").alias("varied"))
+    anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice"))
+    anchors = anchors.where("n > 1 OR twice").select("anchor")
     shared = written(found.drop("twice").join(anchors, "anchor"), "shared_stretches")
-    same = shared.where("NOT varied")
-    varied = shared.where("varied")
     one = F.min_by(F.struct("key", "start", "windows"), F.struct("key", "start")).alias("one")
-    kinds = written(varied.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "stretch_kinds")
-    copied = varied.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    kinds = written(shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "stretch_kinds")
+    copied = shared.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    unsure = kinds.groupBy("anchor").agg(F.min("n").alias("least")).where("least = 1").select("anchor")
     members = F.struct("anchor", "one.start", "one.windows", (F.col("n") > 1).alias("repeated"))
-    wanted = kinds.groupBy(F.col("one.key").alias("key")).agg(F.collect_list(members).alias("stretches"))
+    wanted = kinds.join(unsure, "anchor").groupBy(F.col("one.key").alias("key")).agg(F.collect_list(members).alias("stretches"))
     once = compare(texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"]))
     columns = ["key", "start", "windows"]
-    repeated = same.select(*columns).union(copied.select(*columns)).union(once.select(*columns))
+    repeated = copied.select(*columns).union(once.select(*columns))
     span: Column = F.struct("start", (F.col("start") + F.col("windows") + (elements.length - 1)).alias("end"))
     return repeated.groupBy("key").agg(F.collect_set(span).alias("spans"))

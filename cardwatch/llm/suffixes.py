@@ -58,6 +58,17 @@ def _induce(order: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.nd
         starts, counts = _groups(first)
         places = np.arange(len(first)) + (free[first[starts]] - starts).repeat(counts)
         end = min(int(places.min()), at + len(block))
+        if end - at < 32 < len(block):
+            # Runs of one character fill the next places again and again: go singly.
+            end = min(at + 256, n)
+            for seat in range(at, end):
+                previous = order[seat] - 1
+                if previous >= 0 and wanted[previous]:
+                    character = text[previous]
+                    order[free[character]] = previous
+                    free[character] += 1
+            at, step = end, 512
+            continue
         if end < at + len(block):
             ready = source < end - at
             first, left, places = first[ready], left[ready], places[ready]

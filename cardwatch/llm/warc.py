@@ -196,7 +196,7 @@ def read_archives(archives: DataFrame, id_column: str = "page_id") -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=READ_SCHEMA)
 
     columns = "id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
-    rows = archives.select("uri").repartition("uri").mapInArrow(read, columns)
+    rows = archives.select("uri").repartition(max(1, archives.count())).mapInArrow(read, columns)
     return rows.withColumnRenamed("id", id_column)
 
 

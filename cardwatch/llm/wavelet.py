@@ -230,6 +230,8 @@ def read_token_files(files: DataFrame, id_column: str = "doc_id") -> DataFrame:
     parts = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids")).alias("before"))
     earlier = Window.partitionBy("part").orderBy("shard")
     placed = files.withColumn("inside", F.sum("n_ids").over(earlier) - F.col("n_ids")).join(parts, "part")
-    listed = placed.select("uri", (F.col("before") + F.col("inside")).alias("start"), "doc_ids").repartition("uri")
+    listed = placed.select("uri", (F.col("before") + F.col("inside")).alias("start"), "doc_ids")
+    # The list is short but its files are not: name the number of tasks, or they end up in one.
+    listed = listed.repartition(max(1, files.count() // 2))
     rows = listed.mapInArrow(read, f"id {id_type}, start long, n_tokens long, ids_crc32 long")
     return rows.withColumnRenamed("id", id_column)
