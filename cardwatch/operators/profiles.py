@@ -51,8 +51,8 @@ def profile_as_of_transaction(tx: DataFrame, profiles: DataFrame, updates: DataF
     The as-of lookup joins each transaction to its holder's changes with
     ``changed_at <= timestamp`` and keeps the greatest; the join is on the
     holder, so the work per transaction is its holder's change count.  The
-    result is then reduced per (holder, transaction), which the join's
-    partitioning on the holder already serves.
+    result is then reduced per transaction alone: that needs another exchange,
+    and so leaves adaptive execution free to split a heavy holder's join.
     """
     changes = updates.select(
         F.col("user_id").alias("_cu"),
@@ -64,7 +64,9 @@ def profile_as_of_transaction(tx: DataFrame, profiles: DataFrame, updates: DataF
         (slim["user_id"] == changes["_cu"]) & (F.col("_img.changed_at") <= slim["timestamp"]),
         "left",
     )
-    in_effect = matched.groupBy("user_id", "transaction_id", "timestamp").agg(F.max("_img").alias("_img"))
+    in_effect = matched.groupBy("transaction_id").agg(
+        F.min("user_id").alias("user_id"), F.min("timestamp").alias("timestamp"), F.max("_img").alias("_img")
+    )
     prof = profiles.select(
         "user_id",
         F.struct(*IMAGE_COLUMNS).alias("_snap"),

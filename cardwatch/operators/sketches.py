@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation; 1% keeps a 5% error bound at
-# five standard deviations.
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch as a power of two: 14 bits give a
+# standard error below 1% and exact counts for small merchants.
+DISTINCT_BITS = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_merchant_unique_users(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_merchant_unique_users(tx: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Per exact merchant: exact row count and estimated distinct holders."""
     return tx.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias(
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)), F.lit(1)).cast("bigint").alias(
             "approx_unique_users"
         ),
     )

@@ -57,9 +57,9 @@ def feature_store_refresh_by_holder(
     """Recompute the feature store rows of holders landed after ``since``
     and merge them into the feature store table.
 
-    ``since`` defaults to 2025-06-01 00:00 UTC.
+    ``since`` defaults to 2025-05-01 00:00 UTC.
     """
-    since = since or dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    since = since or dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
     log = common.landing_log(spark, tables_dir)
     cur = common.history_snapshot(spark, tables_dir)
     prof = common.profiles(spark, tables_dir)

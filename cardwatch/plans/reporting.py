@@ -196,9 +196,9 @@ def layout_transactions_by_user(spark: SparkSession, tables_dir: str) -> DataFra
     run = new_run_dir(spark, "by_user")
     order = [F.col("timestamp").desc(), F.col("transaction_id").asc()]
     cur = common.history(spark, tables_dir)
-    # Rebalance keeps a holder's rows in contiguous files; adaptive execution
-    # may split a very heavy holder over several files, each sorted.
-    laid_out = cur.hint("rebalance", "user_id").sortWithinPartitions("user_id", *order)
+    # Ranges over holder and time: a very heavy holder fills several files, each
+    # with the next older part of the holder's rows.
+    laid_out = cur.repartitionByRange("user_id", *order).sortWithinPartitions("user_id", *order)
     write_table(laid_out, f"{run}/transactions_by_user")
     back = read_back(spark, f"{run}/transactions_by_user")
     return hist.newest_first_positions(back).select(*HISTORY_COLUMNS, "position")

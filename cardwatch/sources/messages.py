@@ -24,7 +24,7 @@ RECORD_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "payload")
 CORRUPT, MISSING_FIELD, BAD_AMOUNT, BAD_TIME = "corrupt", "missing_field", "bad_amount", "bad_time"
 
 # ISO-8601 local date-time without zone: date, 'T', time, optional fraction.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?\z"
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
