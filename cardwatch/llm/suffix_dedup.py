@@ -139,7 +139,7 @@ def match_in_shards(elements: Elements, shard_bytes: int):
     return match
 
 
-def compare_suffixes(elements: Elements, shard_bytes: int = 8 << 20) -> Comparison:
+def compare_suffixes(elements: Elements, shard_bytes: int = 3 << 20) -> Comparison:
     """Compare stretches by suffix arrays of about ``shard_bytes`` each."""
 
     def compare(texts: DataFrame) -> DataFrame:
