@@ -188,7 +188,13 @@ def remove_repeated_strings(
     texts = keyed(documents, id_column, text_column)
     spans = repeated_spans(texts, elements, compare_suffixes(elements))
     cut = F.arrow_udf(_without_spans, KEPT).asNondeterministic()
-    kept = texts.join(spans, "key", "left").select("own", cut("text", "spans").alias("cut"))
+    # Texts travel with their keys alone, as they do to be compared, so that Spark
+    # shuffles them once for both.  The other columns come in by a join.
+    whole = texts.select("key", "text").join(spans, "key", "left").dropDuplicates(["key"])
     new = ["n_bytes", "n_removed", "n_spans", "kept"]
-    own = [F.col(f"own.`{name}`") for name in documents.columns if name not in new]
-    return kept.select(*own, *[F.col(f"cut.{name}") for name in new])
+    old = [name for name in documents.columns if name not in new]
+    own = texts.select("key", *[F.col(f"own.`{name}`").alias(f"own_{i}") for i, name in enumerate(old)])
+    kept = own.join(whole, "key").withColumn("cut", cut("text", "spans"))
+    return kept.select(
+        *[F.col(f"own_{i}").alias(name) for i, name in enumerate(old)], *[F.col(f"cut.{name}") for name in new]
+    )
