@@ -2,12 +2,14 @@
 
 Jobs write their outputs (snapshots, landed tables, models, stream
 checkpoints) below the shared folder the session names in
-``spark.checkpoint.dir``.  Each job invocation gets its own run folder, so a
-run never replaces files that another run made.
+``spark.checkpoint.dir``.  Tables that later runs read, replace or append to have
+a lasting home there, one for each folder of input tables; everything else goes
+to a run folder of the job's own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,6 +44,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cardwatch-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def table_home(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the lasting tables made from the tables in ``tables_dir``."""
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/cardwatch-tables/{source}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's checkpoint folder for ``DataFrame.checkpoint``, set
     below :func:`shared_dir` when the context has none yet."""

@@ -119,19 +119,7 @@ def holders_with_new_rows(log: DataFrame, since) -> DataFrame:
     return log.filter(F.col("ingested_at") > since).select("user_id").distinct()
 
 
-def refresh_feature_store(history: DataFrame, profiles: DataFrame, affected: DataFrame) -> DataFrame:
-    """Feature-store rows of the ``affected`` holders only, equal to the rows
-    a full rebuild gives them.
-
-    Every feature of a row depends only on its own holder's rows, so the
-    rebuild can be restricted to those holders.
-    """
-    own = history.join(affected, "user_id", "left_semi")
-    return build_feature_store(own, profiles)
-
-
-def merge_refreshed(store: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """Replace the refreshed holders' rows of an existing store."""
-    holders = refreshed.select("user_id").distinct()
+def merge_refreshed(store: DataFrame, refreshed: DataFrame, holders: DataFrame) -> DataFrame:
+    """Replace the rows of ``holders`` in an existing store by ``refreshed``."""
     kept = store.join(holders, "user_id", "left_anti")
     return kept.unionByName(refreshed.select(*store.columns))

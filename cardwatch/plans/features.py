@@ -8,12 +8,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.config import new_run_dir
+from cardwatch.config import new_run_dir, table_home
 from cardwatch.operators import enrichment, feature_store, features
 from cardwatch.plans import common
 from cardwatch.plans.ingest import landed_transactions
+from cardwatch.sources.stored import current_table, replace_table
 from cardwatch.sources.tables import read_back, write_table
 
+FEATURE_STORE = "feature_store"
+
 
 def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = features.transaction_features(common.history_snapshot(spark, tables_dir))
@@ -46,30 +49,39 @@ def write_feature_store(spark: SparkSession, tables_dir: str, path: str) -> Data
 
 
 def build_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the feature store table (replacing it) and return it."""
-    run = new_run_dir(spark, "feature_store")
-    return write_feature_store(spark, tables_dir, f"{run}/feature_store")
+    """Write the feature store table, replacing the previous one, and return it."""
+    store = feature_store.build_feature_store(
+        common.history_snapshot(spark, tables_dir), common.profiles(spark, tables_dir)
+    )
+    return replace_table(spark, table_home(spark, tables_dir), FEATURE_STORE, store)
 
 
 def feature_store_refresh_by_holder(
     spark: SparkSession, tables_dir: str, since: dt.datetime | None = None
 ) -> DataFrame:
-    """Recompute the feature store rows of holders landed after ``since``
-    and merge them into the feature store table.
+    """Recompute the feature store rows of holders landed after ``since``,
+    merge them into the stored feature store and return them.
 
+    Every feature depends only on rows of its own holder, so no other rows are
+    computed.  Without a stored feature store, a full one is built first.
     ``since`` defaults to 2025-05-01 00:00 UTC.
     """
     since = since or dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
-    log = common.landing_log(spark, tables_dir)
-    cur = common.history_snapshot(spark, tables_dir)
-    prof = common.profiles(spark, tables_dir)
-    affected = feature_store.holders_with_new_rows(log, F.lit(since))
-    refreshed = feature_store.refresh_feature_store(cur, prof, affected)
+    home = table_home(spark, tables_dir)
+    affected = feature_store.holders_with_new_rows(common.landing_log(spark, tables_dir), F.lit(since))
+    earlier = current_table(spark, home, FEATURE_STORE)
+    if earlier is None:
+        return build_feature_store(spark, tables_dir).join(affected, "user_id", "left_semi").select(
+            *feature_store.FEATURE_STORE_COLUMNS
+        )
     run = new_run_dir(spark, "feature_store_refresh")
+    # Writing the holders' rows lets Spark split a heavy holder's share of the join,
+    # which grouping by holder right after it would prevent.
+    write_table(common.history(spark, tables_dir).join(affected, "user_id", "left_semi"), f"{run}/history")
+    refreshed = feature_store.build_feature_store(read_back(spark, f"{run}/history"), common.profiles(spark, tables_dir))
     write_table(refreshed, f"{run}/refreshed")
     refreshed = read_back(spark, f"{run}/refreshed")
-    earlier = write_feature_store(spark, tables_dir, f"{run}/feature_store")
-    write_table(feature_store.merge_refreshed(earlier, refreshed), f"{run}/feature_store_merged")
+    replace_table(spark, home, FEATURE_STORE, feature_store.merge_refreshed(earlier, refreshed, affected))
     return refreshed
 
 

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.config import new_run_dir
+from cardwatch.config import table_home
 from cardwatch.functions import fraud_label, split_bucket
 from cardwatch.operators import evaluation, profiles, reviews, scoring, sketches
 from cardwatch.plans import common
 from cardwatch.sources.sinks import clock
-from cardwatch.sources.tables import read_back, write_table
+from cardwatch.sources.stored import replace_table
 
 DEFAULT_BACKLOG_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -48,12 +48,10 @@ def alert_review_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_cardholder_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the change feed into the profiles, write the merged table
     (replacing it) and return it as read back."""
-    run = new_run_dir(spark, "profiles")
     merged = profiles.apply_cardholder_updates(
         common.profiles(spark, tables_dir), common.profile_updates(spark, tables_dir)
     )
-    write_table(merged, f"{run}/cardholders")
-    return read_back(spark, f"{run}/cardholders")
+    return replace_table(spark, table_home(spark, tables_dir), "cardholders", merged)
 
 
 def profile_as_of_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:

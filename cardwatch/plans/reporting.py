@@ -7,13 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.config import new_run_dir
+from cardwatch.config import new_run_dir, table_home
 from cardwatch.functions import utc_date
 from cardwatch.operators import history as hist
 from cardwatch.operators import reports, scoring, velocity
 from cardwatch.plans import common
 from cardwatch.schemas import HISTORY_COLUMNS
 from cardwatch.sources import sinks
+from cardwatch.sources.stored import replace_table
 from cardwatch.sources.tables import read_back, write_table
 
 
@@ -88,11 +89,10 @@ def batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "batch_reports")
     cur = common.history_snapshot(spark, tables_dir, run)
     scored = scoring.rule_score_reason(cur)
-    write_table(reports.user_statistics(cur), f"{run}/user_statistics")
-    write_table(reports.merchant_statistics(cur), f"{run}/merchant_statistics")
-    write_table(reports.fraud_statistics(scoring.filter_alerts(scored)), f"{run}/fraud_statistics")
-    users = read_back(spark, f"{run}/user_statistics")
-    fraud = read_back(spark, f"{run}/fraud_statistics")
+    home = table_home(spark, tables_dir)
+    users = replace_table(spark, home, "user_statistics", reports.user_statistics(cur))
+    replace_table(spark, home, "merchant_statistics", reports.merchant_statistics(cur))
+    fraud = replace_table(spark, home, "fraud_statistics", reports.fraud_statistics(scoring.filter_alerts(scored)))
     return users.agg(F.sum("transaction_count").cast("bigint").alias("transactions_processed")).crossJoin(
         fraud.select(F.col("alert_count").alias("alerts_raised"))
     ).select(
@@ -155,9 +155,8 @@ def rule_confusion_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_history_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current history table (replacing the previous one) and
     return it as read back."""
-    run = new_run_dir(spark, "current_history")
-    write_table(common.history(spark, tables_dir), f"{run}/current_history")
-    return read_back(spark, f"{run}/current_history").select(*HISTORY_COLUMNS)
+    current = replace_table(spark, table_home(spark, tables_dir), "current_history", common.history(spark, tables_dir))
+    return current.select(*HISTORY_COLUMNS)
 
 
 def landing_replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TRANSACTION_LOG = "card_txn_history"
@@ -57,6 +58,17 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return spark.read.format(fmt).load(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing is there."""
+    reader = spark.read.option("basePath", path)
+    try:
+        return (reader.schema(schema) if schema else reader).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
     """Expose DataFrames to ``spark.sql`` under the given names."""
     for name, df in views.items():
