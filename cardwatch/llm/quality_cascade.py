@@ -9,7 +9,7 @@ cost come first.  The order changes the time, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +22,11 @@ SYMBOLS = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a document.  ``rejects`` is a condition on the
-    columns ``text`` and ``words``."""
+    """A reason to reject a document.  ``rejects`` makes a condition of its text
+    and its words."""
 
     name: str
-    rejects: Column
+    rejects: Callable[[Column, Column], Column]
 
 
 def word_characters(words: Column) -> Column:
@@ -81,17 +81,23 @@ def too_repetitive(n_words: Column, n_repeated: Column, percent: int = 30) -> Co
 def default_rules() -> list[Rule]:
     """Rules for web text: too few words, text that repeats itself, lines that
     repeat, many symbols, shouting, and words of unusual length."""
-    text, words = F.col("text"), F.col("words")
-    n_words = F.size(words)
-    lines = F.size(F.split(text, "\n"))
-    shouted = count_of(words, lambda w: w.rlike(r"^\p{Lu}{2,}\P{Ll}*$"))
+
+    def repeats_lines(text: Column, words: Column) -> Column:
+        return 100 * repeated_lines(text) > 50 * F.size(F.split(text, "\n"))
+
+    def shouts(text: Column, words: Column) -> Column:
+        return 100 * count_of(words, lambda w: w.rlike(r"^\p{Lu}{2,}\P{Ll}*$")) > 50 * F.size(words)
+
+    def odd_word_length(text: Column, words: Column) -> Column:
+        return ~let(word_characters(words), lambda size: size.between(2 * F.size(words), 15 * F.size(words)))
+
     return [
-        Rule("few words", too_short(n_words)),
-        Rule("repeated passages", too_repetitive(n_words, repeated_words(words))),
-        Rule("repeated lines", 100 * repeated_lines(text) > 50 * lines),
-        Rule("symbols", 100 * symbol_count(text) > 30 * n_words),
-        Rule("capitals", 100 * shouted > 50 * n_words),
-        Rule("word length", ~let(word_characters(words), lambda size: size.between(2 * n_words, 15 * n_words))),
+        Rule("few words", lambda text, words: too_short(F.size(words))),
+        Rule("repeated passages", lambda text, words: too_repetitive(F.size(words), repeated_words(words))),
+        Rule("repeated lines", repeats_lines),
+        Rule("symbols", lambda text, words: 100 * symbol_count(text) > 30 * F.size(words)),
+        Rule("capitals", shouts),
+        Rule("word length", odd_word_length),
     ]
 
 
@@ -107,19 +113,19 @@ def order_rules(documents: DataFrame, rules: Sequence[Rule], sample_rows: int =
         gain = {}
         for rule in rules:
             began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
+            rejected = sample.agg(F.count_if(rule.rejects(F.col("text"), F.col("words")))).first()[0]
             gain[rule.name] = rejected / (time.perf_counter() - began)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
-def passes(rules: Sequence[Rule]) -> Column:
+def passes(rules: Sequence[Rule], text: Column, words: Column) -> Column:
     """Whether no rule rejects a document; rules after the first rejection are
     not computed.  A rule without a verdict (null) doesn't reject."""
     verdict = F
     for rule in rules:
-        verdict = verdict.when(rule.rejects, False)
+        verdict = verdict.when(rule.rejects(text, words), False)
     return verdict.otherwise(True)
 
 
@@ -141,7 +147,7 @@ def quality_report(documents: DataFrame, id_column: str = "doc_id", text_column:
         symbol_count(F.col("text")).alias("n_symbols"),
         repeated_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        passes(rules).alias("kept"),
+        passes(rules, F.col("text"), F.col("words")).alias("kept"),
     ).select(
         id_column,
         "n_words",
@@ -156,9 +162,11 @@ def quality_report(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 def filter_quality(documents: DataFrame, text_column: str = "text", sample_rows: int = 2000) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    named = _with_words(documents.select(F.struct("*").alias("_all"), F.col(text_column).cast("string").alias("text")))
-    rules = order_rules(named, default_rules(), sample_rows)
-    return named.where(passes(rules)).select("_all.*")
+    text = F.col(text_column).cast("string")
+    rules = order_rules(_with_words(documents.select(text.alias("text"))), default_rules(), sample_rows)
+    # Spark moves a filter below the column of words and then splits the text for
+    # each mention of it, so the condition names the words itself.
+    return documents.where(let(words_of(text), lambda words: passes(rules, text, words)))
 
 
 def _with_words(documents: DataFrame) -> DataFrame:
