@@ -3,12 +3,14 @@
 Byte-pair tokenizers first split a text into pre-tokens and encode each alone.
 Texts repeat their pre-tokens a lot, so a batch is cut at places where every
 pre-tokenizer of this family cuts as well, each distinct piece is encoded once
-by the ``tokenizers`` library, and the ids are put back in text order.
+by the ``tokenizers`` library, and the ids are put back in text order.  Strings
+of added tokens, such as ``<|endoftext|>``, are pieces of their own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -59,9 +61,9 @@ def _cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class PieceEncoder:
     """Encodes the texts of a batch with the byte-pair tokenizer in a file.
 
-    Strings of special tokens inside a text are ordinary text.  The result is
-    what the tokenizer's own ``encode`` gives for each whole text without
-    added special tokens.  A tokenizer with a normalizer is taken to fold case
+    The result is what the tokenizer's own ``encode`` gives for each whole text
+    with ``add_special_tokens=False``: the string of an added token inside a text
+    becomes that token's id.  A tokenizer with a normalizer is taken to fold case
     and drop white space; one without keeps both.
     """
 
@@ -69,15 +71,26 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.folds = self.tokenizer.normalizer is not None
+        whole = Tokenizer.from_file(path)
+        self.folds = whole.normalizer is not None
+        added = whole.get_added_tokens_decoder()
+        if any(t.single_word or t.lstrip or t.rstrip or (t.normalized and self.folds) for t in added.values()):
+            raise ValueError(f"{path} has added tokens that are not found by their exact string alone")
+        self.added = {token.content.encode(): i for i, token in added.items()}
+        # Of strings that start at the same place the longest counts.
+        self.added_pattern = b"|".join(re.escape(token) for token in sorted(self.added, key=len, reverse=True))
+        # Added tokens are found in the texts as they are.  Folding case can make
+        # more of their strings, so the pieces' tokenizer doesn't know them.
+        self.tokenizer = Tokenizer(whole.model)
+        if self.folds:
+            self.tokenizer.normalizer = whole.normalizer
+        self.tokenizer.pre_tokenizer = whole.pre_tokenizer
         self.group = group
         # For words of plain letters the normalizer and the split pattern have
         # nothing to do, so they skip both.
-        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters = Tokenizer(whole.model)
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        vocabulary = self.tokenizer.get_vocab()
+        vocabulary = whole.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.token_bytes[i] = len(token.removesuffix("</w>"))
@@ -87,6 +100,11 @@ class PieceEncoder:
         offsets into them."""
         raw, offsets = text_buffer(pc.ascii_lower(texts) if self.folds else texts)
         cuts = _cuts(raw, offsets)
+        added_starts, added_ends, added_ids = self._added_tokens(texts)
+        if len(added_ids):
+            within = np.searchsorted(added_starts, cuts, side="right") - 1
+            outside = (within < 0) | (cuts >= added_ends[within])
+            cuts = np.union1d(cuts[outside], np.concatenate([added_starts, added_ends]))
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         pieces = pa.StringArray.from_buffers(
@@ -94,9 +112,23 @@ class PieceEncoder:
         ).dictionary_encode()
         which = pieces.indices.to_numpy()
         ids, starts, counts = self._encode_distinct(pieces.dictionary)
-        lengths = counts[which]
+        starts, lengths = starts[which], counts[which]
+        added = np.searchsorted(cuts, added_starts)
+        starts[added], lengths[added] = len(ids) + np.arange(len(added)), 1
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        return ids[ranges(starts[which], lengths)], ends[np.searchsorted(cuts, offsets)]
+        return np.concatenate([ids, added_ids])[ranges(starts, lengths)], ends[np.searchsorted(cuts, offsets)]
+
+    def _added_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every added token's string in the texts, and its id."""
+        found = []
+        if self.added:
+            raw, offsets = text_buffer(texts)
+            having = pc.match_substring_regex(texts, self.added_pattern.decode()).fill_null(False)
+            for i in np.flatnonzero(having.to_numpy(zero_copy_only=False)):
+                for match in re.finditer(self.added_pattern, raw[offsets[i] : offsets[i + 1]].tobytes()):
+                    found.append((offsets[i] + match.start(), offsets[i] + match.end(), self.added[match[0]]))
+        starts, ends, ids = np.array(found, np.int64).reshape(-1, 3).T
+        return starts, ends, ids.astype(np.uint32)
 
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all pieces, and where each piece's ids start and how many it has."""

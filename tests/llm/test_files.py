@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from cardwatch.config import new_run_dir
 from cardwatch.llm.tables import written
@@ -17,13 +18,21 @@ from cardwatch.llm.wavelet import WaveletMatrix, read_token_files, write_token_f
 
 ODD_TEXTS = ["a  b\n\nd'll I'm DON'T\t x", "", "  lead", "e ́x É", "　 wide　x", "12ab !?x 's", "<|endoftext|> a", "İ ΟΔΟΣ", "½ 🙂a", "a\x85b", "x" * 99]
 
+#: Made-up texts with the strings of added tokens, or nearly so; the last two would hold one only together.
+ADDED_TOKENS = [
+    "a <|endoftext|> b", "a<|startoftext|>b", "A <|ENDOFTEXT|>\n<|endoftext|>'s", "  <|endoftext|><|endoftext|>  \n", "É<|endoftext|>\u0301 x",
+    "<|<|endoftext|>|>", "<|endof", "text|>",
+]
+
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_encode_like_whole_texts(name):
-    encoder = PieceEncoder(tokenizer_path(name))
-    ids, ends = encoder.encode(pa.array(ODD_TEXTS))
-    for i, text in enumerate(ODD_TEXTS):
-        assert ids[ends[i] : ends[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    path = tokenizer_path(name)
+    whole = Tokenizer.from_file(path)
+    texts = ODD_TEXTS + ADDED_TOKENS
+    ids, ends = PieceEncoder(path).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[ends[i] : ends[i + 1]].tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_wavelet_matrix_answers():
@@ -42,7 +51,7 @@ def test_wavelet_matrix_answers():
 
 def test_token_files(spark):
     path = tokenizer_path("word_bpe_49k.json")
-    encode = PieceEncoder(path).tokenizer.encode
+    encode = Tokenizer.from_file(path).encode
     rows = [(i * 3, text) for i, text in enumerate([*ODD_TEXTS, None])]
     documents = spark.createDataFrame(rows[::-1], "doc_id long, text string")
     files = written(write_token_files(documents, new_run_dir(spark, "ids"), path, shard_ids=20), "list")

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from cardwatch.llm.chat_format import render_conversations
 from cardwatch.llm.components import connected_components
@@ -20,7 +21,7 @@ from cardwatch.llm.simhash import drop_near_duplicates, near_duplicates
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
 from cardwatch.llm.suffixes import permuted_common_prefixes, suffix_array
-from cardwatch.llm.tokens import PieceEncoder, tokenizer_path
+from cardwatch.llm.tokens import tokenizer_path
 from cardwatch.llm.url_filter import judge_urls
 
 SCHEMA = "doc_id long, text string, kept string, key int"
@@ -168,7 +169,7 @@ def test_contamination(spark, documents, nothing):
 
 def test_packing(documents, nothing):
     path = tokenizer_path("byte_bpe_50k.json")
-    encode = PieceEncoder(path).tokenizer.encode
+    encode = Tokenizer.from_file(path).encode
     pieces = pack_documents(documents.where("doc_id is not null").dropDuplicates(["doc_id"]), path, tiers=(64, 32, 16)).collect()
     texts = dict(enumerate(made_up_texts()))
     for doc_id, text in texts.items():
