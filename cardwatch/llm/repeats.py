@@ -121,14 +121,18 @@ def stretches(elements: Elements) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 #: Compares the texts' stretches that share an anchor: takes rows of ``key``,
 #: ``text`` and ``stretches`` (an array of structs ``anchor``, ``start``,
 #: ``windows``, ``repeated``) and returns ``key``, ``start``, ``windows`` for the
-#: repeated windows of those that aren't known to be repeated.
+#: repeated windows of those that aren't known to be repeated.  The structs also
+#: have ``crowded`` if :func:`repeated_spans` is given ``crowd``.
 Comparison = Callable[[DataFrame], DataFrame]
 
 
-def repeated_spans(texts: DataFrame, elements: Elements, compare: Comparison) -> DataFrame:
+def repeated_spans(texts: DataFrame, elements: Elements, compare: Comparison, crowd: int | None = None) -> DataFrame:
     """``key`` and ``spans``, an array of structs ``start`` and ``end``: the
     elements of each text that lie in a window which occurs elsewhere too, in
-    the same text or another.  Spans may overlap."""
+    the same text or another.  Spans may overlap.
+
+    With ``crowd``, ``compare`` learns which anchors are crowded: those whose
+    different stretches have more than so many elements together."""
     found = written(texts.select("key", "text").mapInArrow(stretches(elements), STRETCH), "stretches")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice"))
     anchors = anchors.where("n > 1 OR twice").select("anchor")
@@ -136,8 +140,11 @@ def repeated_spans(texts: DataFrame, elements: Elements, compare: Comparison) ->
     one = F.min_by(F.struct("key", "start", "windows"), F.struct("key", "start")).alias("one")
     kinds = written(shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), one), "stretch_kinds")
     copied = shared.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
-    unsure = kinds.groupBy("anchor").agg(F.min("n").alias("least")).where("least = 1").select("anchor")
-    members = F.struct("anchor", "one.start", "one.windows", (F.col("n") > 1).alias("repeated"))
+    held = F.sum(F.col("one.windows").cast("long") + (elements.length - 1)).alias("held")
+    unsure = kinds.groupBy("anchor").agg(F.min("n").alias("least"), held).where("least = 1")
+    crowded = [] if crowd is None else [(F.col("held") > crowd).alias("crowded")]
+    unsure = unsure.select("anchor", *crowded)
+    members = F.struct("anchor", "one.start", "one.windows", (F.col("n") > 1).alias("repeated"), *(["crowded"] if crowded else []))
     wanted = kinds.join(unsure, "anchor").groupBy(F.col("one.key").alias("key")).agg(F.collect_list(members).alias("stretches"))
     once = compare(texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"]))
     columns = ["key", "start", "windows"]

@@ -88,8 +88,10 @@ def test_repeated_strings(documents, nothing):
         left = bytes(b for b, g in zip(own, gone, strict=True) if not g)
         spans = len(re.findall("1+", "".join("01"[g] for g in gone)))
         want[row.doc_id, len(own), sum(gone), spans, left] += 1
-    found = remove_repeated_strings(documents, length=50)
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == want
+    # With small crowds, most anchors or all have too many stretches for one task.
+    for crowd_bytes in (1 << 20, 500, 0):
+        found = remove_repeated_strings(documents, length=50, crowd_bytes=crowd_bytes)
+        assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == want
     assert remove_repeated_strings(nothing).count() == 0
 
 
