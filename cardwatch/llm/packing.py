@@ -13,7 +13,8 @@ padding.  The packer therefore
    that the workers of one training step have equal work.
 
 Every partition is packed on its own while its documents stream through, so
-there is no shuffle and memory is bounded by one batch of texts.
+texts aren't shuffled and memory is bounded by one batch of them.  Step groups
+go on from one partition to the next, so only the last of each tier isn't full.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from cardwatch.llm.sequences import chunks
+from cardwatch.llm.tables import written
 from cardwatch.llm.tokens import encoder
 
 PIECE_COLUMNS = (
     "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
-    "window int, step_group long"
+    "window int, part int, tokens_before long"
 )
 
 #: A piece of a document: index of its document's row, its first token there, its ids.
@@ -42,13 +45,13 @@ class TierPacker:
     """Packs pieces into windows of the sizes in ``tiers`` (powers of two,
     longest first)."""
 
-    def __init__(self, tiers: Sequence[int], step_tokens: int, first_id: int):
+    def __init__(self, tiers: Sequence[int], part: int):
         self.tiers = sorted(tiers, reverse=True)
         self.pools: dict[int, list[Piece]] = {size: [] for size in self.tiers}
-        self.step_tokens = step_tokens
-        self.next_sequence = first_id
-        self.next_group = first_id
-        self.groups: dict[int, tuple[int, int]] = {}
+        self.part = part
+        self.next_sequence = part << 40
+        #: Tokens in the windows of each size so far.
+        self.emitted: dict[int, int] = {}
 
     def add(self, document: tuple, ids: np.ndarray) -> Iterator[tuple]:
         """Take one document; its whole windows of the longest size come out
@@ -113,18 +116,35 @@ class TierPacker:
         return window
 
     def _emit(self, size: int, window: list[Piece]) -> Iterator[tuple]:
-        group, room = self.groups.get(size, (0, 0))
-        if room < size:
-            group, room = self.next_group, max(self.step_tokens, size)
-            self.next_group += 1
-        self.groups[size] = group, room - size
+        before = self.emitted.get(size, 0)
         offset = 0
         for (doc_id, doc_tokens), start, ids in window:
-            yield doc_id, start, len(ids), zlib.crc32(ids), doc_tokens, self.next_sequence, offset, size, group
+            place = self.next_sequence, offset, size, self.part, before
+            yield doc_id, start, len(ids), zlib.crc32(ids), doc_tokens, *place
             offset += len(ids)
+        self.emitted[size] = before + size
         self.next_sequence += 1
 
 
+def with_step_groups(pieces: DataFrame, tiers: Sequence[int], step_tokens: int) -> DataFrame:
+    """``pieces`` with ``step_group`` instead of ``part`` and ``tokens_before``.
+
+    The windows of a tier stand in one row, the longest first, and are divided
+    every ``step_tokens``.  Smaller windows from a partition's end follow those of
+    the next longer tier.  Sizes are powers of two, so no window is divided.
+    """
+    tier = F.array_min(F.filter(F.array(*[F.lit(size) for size in tiers]), lambda size: size >= F.col("window")))
+    order = Window.partitionBy("tier").orderBy(F.desc("window"), "part")
+    sizes = pieces.groupBy("part", "window").agg((F.max("tokens_before") + F.first("window")).alias("tokens"))
+    earlier = F.sum("tokens").over(order) - F.col("tokens")
+    offsets = sizes.withColumn("tier", tier).select("part", "window", "tier", earlier.alias("earlier"))
+    room = F.expr(f"greatest({step_tokens} div tier, 1) * tier")
+    group = F.floor((F.col("earlier") + F.col("tokens_before")) / room) * len(tiers)
+    rank = F.array_position(F.array(*[F.lit(size) for size in tiers]), F.col("tier")) - 1
+    placed = pieces.join(offsets, ["part", "window"]).withColumn("step_group", (group + rank).cast("long"))
+    return placed.select(*[name for name in pieces.columns if name not in ("part", "tokens_before")], "step_group")
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer: str,
@@ -151,7 +171,7 @@ def pack_documents(
     id_type = documents.schema[id_column].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = TierPacker(tiers, step_tokens, TaskContext.get().partitionId() << 40)
+        packer = TierPacker(tiers, TaskContext.get().partitionId())
         encode = encoder(tokenizer).encode
         schema = None
         for batch in chunks(batches, "text", batch_bytes):
@@ -170,13 +190,13 @@ def pack_documents(
             yield _piece_batch(rows, schema)
 
     narrow = documents.select(documents[id_column].alias("id"), documents[text_column].cast("string").alias("text"))
-    packed = narrow.mapInArrow(pack, f"id {id_type}, {PIECE_COLUMNS}")
-    return packed.withColumnRenamed("id", id_column)
+    packed = written(narrow.mapInArrow(pack, f"id {id_type}, {PIECE_COLUMNS}"), "pieces")
+    return with_step_groups(packed, tiers, step_tokens).withColumnRenamed("id", id_column)
 
 
 def _piece_schema(id_type: pa.DataType) -> pa.Schema:
     whole = [(name, pa.int64()) for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
-    return pa.schema([("id", id_type), *whole, ("window", pa.int32()), ("step_group", pa.int64())])
+    return pa.schema([("id", id_type), *whole, ("window", pa.int32()), ("part", pa.int32()), ("tokens_before", pa.int64())])
 
 
 def _piece_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -189,6 +189,16 @@ def test_packing(documents, nothing):
     assert pack_documents(nothing, path).count() == 0
 
 
+def test_step_groups_are_full_across_partitions(documents):
+    packed = pack_documents(documents.repartition(12), tokenizer_path("byte_bpe_50k.json"), tiers=(64, 32, 16), step_tokens=256)
+    groups, tiers = Counter(), {}
+    for row in packed.select("sequence_id", "window", "step_group").distinct().collect():
+        groups[row.step_group] += row.window
+        tiers.setdefault(max(row.window, 16), set()).add(row.step_group)
+    assert max(groups.values()) == 256 and sum(n < 256 for n in groups.values()) <= 3
+    assert sum(len(own) for own in tiers.values()) == len(groups)
+
+
 def test_quality(spark, documents, nothing):
     for row, text in ((r, r.text or "") for r in documents.select("doc_id", "text").distinct().join(quality_report(documents).distinct(), "doc_id").collect()):
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
