@@ -2,8 +2,9 @@
 
 Each takes the session and the folder and returns a DataFrame.  They read
 ``documents`` (``doc_id``, ``text``), ``pages`` (``page_id``, ``url``,
-``html``), ``benchmark`` (``item_id``, ``text``) and ``conversations``
-(``conv_id``, ``turn``, ``role``, ``text``).  Tokenizer files come from the
+``html``), ``benchmark`` (``item_id``, ``text``), ``conversations``
+(``conv_id``, ``turn``, ``role``, ``text``) and ``embeddings`` (``vec_id``,
+``embedding``, ``label``).  Tokenizer files come from the
 folder in TOKENIZER_DIR.
 """
 
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from cardwatch.config import new_run_dir
 from cardwatch.llm.chat_format import render_conversations
 from cardwatch.llm.decontamination import contamination
+from cardwatch.llm.hard_negatives import hard_negatives
 from cardwatch.llm.packing import pack_documents
 from cardwatch.llm.quality_cascade import quality_report
+from cardwatch.llm.ranked_search import ranked_search
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
 from cardwatch.llm.tables import written
+from cardwatch.llm.token_counts import count_tokens
 from cardwatch.llm.tokens import tokenizer_path
 from cardwatch.llm.url_filter import judge_urls
 from cardwatch.llm.warc import read_archives, write_archives
@@ -104,3 +108,24 @@ def string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = remove_repeated_strings(documents, length=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit the words of each benchmark item best."""
+    found = ranked_search(scan_table(spark, tables_dir, "documents"), scan_table(spark, tables_dir, "benchmark"), k=10)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five best positives.  Every
+    seventh vector counts under the next label, as a check on wrong labels."""
+    embeddings = scan_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(embeddings.withColumn("label", label), is_anchor=F.col("vec_id") % 100 == 0)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether these are more than 2048."""
+    documents = scan_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = count_tokens(documents, tokenizer_path("word_bpe_49k.json"), limit=2048)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
