@@ -56,6 +56,15 @@ def current_history(log: DataFrame) -> DataFrame:
     )
 
 
+def from_topic(landed: DataFrame) -> DataFrame:
+    """Landed topic transactions (with ``kafka_ts``) as history rows: nobody has
+    labelled them yet, and they arrived when the broker received them."""
+    unknown = F.lit(None).cast("boolean")
+    return landed.withColumns(
+        {"is_flagged_fraud": unknown, "is_confirmed_fraud": unknown, "ingested_at": F.col("kafka_ts")}
+    ).select(*HISTORY_COLUMNS)
+
+
 def landing_replay_report(log: DataFrame) -> DataFrame:
     """Transactions landed more than once, and whether their labels changed.
 

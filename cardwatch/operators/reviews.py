@@ -17,14 +17,8 @@ from cardwatch.operators.scoring import filter_alerts
 def latest_review_per_transaction(reviews: DataFrame) -> DataFrame:
     """One row per reviewed transaction id with its current review state."""
     latest = F.max(F.struct("reviewed_at", "review_id", "reviewer", "review_notes"))
-    decided = F.max(
-        F.when(
-            F.col("is_confirmed_fraud").isNotNull(),
-            F.struct("reviewed_at", "review_id", "is_confirmed_fraud"),
-        )
-    )
     return reviews.groupBy("transaction_id").agg(
-        latest.alias("_l"), decided.alias("_d"), F.count(F.lit(1)).alias("review_count")
+        latest.alias("_l"), _deciding().alias("_d"), F.count(F.lit(1)).alias("review_count")
     ).select(
         "transaction_id",
         F.col("_l.review_id").alias("review_id"),
@@ -36,6 +30,31 @@ def latest_review_per_transaction(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _deciding() -> Column:
+    """Of grouped reviews, the latest one with a verdict."""
+    return F.max(
+        F.when(F.col("is_confirmed_fraud").isNotNull(), F.struct("reviewed_at", "review_id", "is_confirmed_fraud"))
+    )
+
+
+def with_verdicts(history: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Transactions with the verdict of their latest decided review as
+    ``is_confirmed_fraud`` and that review's id as ``verdict_review_id``.  Those
+    without one keep what they have."""
+    verdicts = reviews.groupBy("transaction_id").agg(_deciding().alias("_d")).where("_d IS NOT NULL")
+    judged = history.join(verdicts, "transaction_id", "left")
+    confirmed = F.coalesce(F.col("_d.is_confirmed_fraud"), F.col("is_confirmed_fraud"))
+    return judged.withColumn("is_confirmed_fraud", confirmed).select(
+        *history.columns, F.col("_d.review_id").alias("verdict_review_id")
+    )
+
+
+def verdicts_without_transaction(history: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Decided reviews whose exact transaction id isn't in ``history``."""
+    decided = reviews.where(F.col("is_confirmed_fraud").isNotNull())
+    return decided.join(history.select("transaction_id"), "transaction_id", "left_anti").select(*reviews.columns)
+
+
 def review_queue(scored: DataFrame, latest_reviews: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Rule-flagged transactions with their score, whether any review
     matched, and the latest review's notes."""

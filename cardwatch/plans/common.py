@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.config import new_run_dir
+from cardwatch.config import new_run_dir, table_home
 from cardwatch.operators.history import current_history
+from cardwatch.sources.keyed import KeyedTable
 from cardwatch.sources.tables import (
     MESSAGES,
     PROFILE_UPDATES,
@@ -38,6 +39,11 @@ def history_snapshot(spark: SparkSession, tables_dir: str, run: str | None = Non
     return spark.read.parquet(path)
 
 
+def stored_transactions(spark: SparkSession, tables_dir: str) -> KeyedTable:
+    """The lasting transaction table: landed history and live topic together."""
+    return KeyedTable(spark, f"{table_home(spark, tables_dir)}/transactions", "transaction_id")
+
+
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, PROFILES)
 

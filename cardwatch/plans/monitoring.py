@@ -11,6 +11,7 @@ from cardwatch.config import table_home
 from cardwatch.functions import fraud_label, split_bucket
 from cardwatch.operators import evaluation, profiles, reviews, scoring, sketches
 from cardwatch.plans import common
+from cardwatch.sources.keyed import KeyedTable
 from cardwatch.sources.sinks import clock
 from cardwatch.sources.stored import replace_table
 
@@ -45,6 +46,20 @@ def alert_review_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.alert_review_outcomes(_queue(spark, tables_dir))
 
 
+def apply_review_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the current history with the analysts' verdicts as confirmed fraud and
+    return it.  Transactions whose verdict stands stay as they are stored; decided
+    reviews of unknown transactions go to a table of their own."""
+    home = table_home(spark, tables_dir)
+    history, actions = common.history_snapshot(spark, tables_dir), common.reviews(spark, tables_dir)
+    table = KeyedTable(spark, f"{home}/reviewed_transactions", "transaction_id")
+    judged = reviews.with_verdicts(history, actions)
+    table.merge(judged)
+    replace_table(spark, home, "unmatched_verdicts", reviews.verdicts_without_transaction(history, actions))
+    stored = table.read()
+    return judged if stored is None else stored.select(*judged.columns)
+
+
 def apply_cardholder_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the change feed into the profiles, write the merged table
     (replacing it) and return it as read back."""

@@ -77,11 +77,23 @@ def _utc_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN) & valid_clock, stamp)
 
 
+def _with_json(records: DataFrame) -> DataFrame:
+    """Adds the payload as a variant ``_v``, NULL if it isn't JSON.  Of repeated keys
+    the last one counts.  Spark fixes how it treats them when the column is added,
+    so the session's own setting returns afterwards."""
+    conf, setting = records.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return records.withColumn("_v", F.try_parse_json(F.col("payload")))
+    finally:
+        conf.set(setting, before)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Adds the eight typed message fields and ``reason`` (NULL when the
     record is accepted) to each record."""
-    v = F.try_parse_json(F.col("payload"))
-    parsed = records.withColumn("_v", v).withColumn("_top", F.schema_of_variant("_v"))
+    parsed = _with_json(records).withColumn("_top", F.schema_of_variant("_v"))
     types = {f: _type_of(F.col("_v"), f) for f in ("transaction_id", "user_id", "timestamp", "amount", "card_present")}
     parsed = parsed.withColumns({f"_t_{k}": t for k, t in types.items()})
     ts_text = F.when(F.col("_t_timestamp") == "STRING", F.variant_get("_v", "$.timestamp", "string"))
