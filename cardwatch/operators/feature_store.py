@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.config import ensure_checkpoint_dir
 from cardwatch.operators.features import (
     BEHAVIOUR_COLUMNS,
     CALENDAR_COLUMNS,
     USER_MERCHANT_COLUMNS,
-    cumulative_user_merchant_stats,
     transaction_features,
     user_merchant_stats,
 )
@@ -97,19 +97,14 @@ def point_in_time_features(new: DataFrame, history: DataFrame, profiles: DataFra
     statistics are running totals up to the row's timestamp, ties included.
     Adding later rows to either input leaves existing outputs unchanged.
     """
-    cols = list(RAW_COLUMNS)
     new_ids = new.select("transaction_id").distinct().withColumn("_out", F.lit(True))
-    holders = new.select("user_id").distinct()
-    hist_rows = (
-        history.select(*cols)
-        .join(holders, "user_id", "left_semi")
-        .join(new_ids, "transaction_id", "left")
-        .withColumn("_out", F.coalesce(F.col("_out"), F.lit(False)))
-    )
-    fresh = new.select(*cols).join(history.select("transaction_id"), "transaction_id", "left_anti")
-    combined = hist_rows.unionByName(fresh.withColumn("_out", F.lit(True)))
-    with_pairs = cumulative_user_merchant_stats(combined)
-    feats = transaction_features(with_pairs).filter(F.col("_out"))
+    stored = history.select(*RAW_COLUMNS).join(new_ids, "transaction_id", "left")
+    # A transaction may be stored under another holder than it is sent with.
+    holders = new.select("user_id").union(stored.where("_out").select("user_id")).distinct()
+    fresh = new.select(*RAW_COLUMNS).join(history.select("transaction_id"), "transaction_id", "left_anti")
+    rows = stored.join(holders, "user_id", "left_semi").unionByName(fresh.withColumn("_out", F.lit(True)))
+    ensure_checkpoint_dir(rows.sparkSession)
+    feats = transaction_features(rows.checkpoint(), merchant_history=True).where("_out")
     prof = profiles.select("user_id", *PROFILE_FEATURES)
     return fill_numeric_nulls(feats.join(prof, "user_id", "left").select(*MODEL_INPUT_COLUMNS))
 

@@ -7,6 +7,9 @@ transaction_id).
 
 Layout for scale
 ----------------
+Holders whose rows fit into one task are computed whole, see
+:mod:`cardwatch.operators.whole_holders`.  The rest of this text is about busier ones.
+
 A holder may own a large share of all rows, so no window is partitioned by
 holder alone, and no partition needs a whole frame of a holder's rows.
 Time is cut into short blocks (one day by default) and every frame quantity
@@ -42,10 +45,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.config import ensure_checkpoint_dir
 from cardwatch.functions import day_of_week, epoch_micros, hour_of_day, is_weekend
 from cardwatch.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
+from cardwatch.operators.whole_holders import holder_features
 
 SHORT_DAYS = 7
 LONG_DAYS = 30
@@ -283,14 +288,57 @@ def _instant_values(tx: DataFrame, short_us: int, long_us: int, block_us: int) -
 
 
 def transaction_features(
-    tx: DataFrame, short_days: int = SHORT_DAYS, long_days: int = LONG_DAYS, block_hours: int = 24
+    tx: DataFrame,
+    short_days: int = SHORT_DAYS,
+    long_days: int = LONG_DAYS,
+    block_hours: int = 24,
+    merchant_history: bool = False,
+    whole_rows: int = 200_000,
 ) -> DataFrame:
     """Adds the calendar, previous-row and short/long-frame behaviour
-    features (7 and 30 days by default).
+    features (7 and 30 days by default) and, with ``merchant_history``, those of
+    :func:`cumulative_user_merchant_stats`.
 
     All input columns are kept; one output row per input row, which must be
     unique on ``transaction_id``.  ``block_hours`` must divide both frames.
+    ``tx`` is read more than once.
+
+    Holders with up to ``whole_rows`` rows are computed whole, many to a task; the
+    time of busier ones is cut into blocks.  Both give the same values.
     """
+    def whole(rows: DataFrame) -> DataFrame:
+        return _whole_holder_features(rows, short_days, long_days, merchant_history)
+
+    def divided(rows: DataFrame) -> DataFrame:
+        rows = cumulative_user_merchant_stats(rows) if merchant_history else rows
+        return _divided_holder_features(rows, short_days, long_days, block_hours)
+
+    if not whole_rows:
+        return divided(tx)
+    busy = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > whole_rows).select("user_id")
+    if busy.isEmpty():
+        return whole(tx)
+    return whole(tx.join(busy, "user_id", "left_anti")).unionByName(divided(tx.join(busy, "user_id", "left_semi")))
+
+
+def _whole_holder_features(tx: DataFrame, short_days: int, long_days: int, merchant_history: bool) -> DataFrame:
+    """One exchange and sort by holder, then one pass over the rows."""
+    names = {
+        c.replace("30days", f"{long_days}days").replace("7days", f"{short_days}days"): c
+        for c in FEATURE_COLUMNS + (USER_MERCHANT_COLUMNS if merchant_history else ())
+        if c not in CALENDAR_COLUMNS
+    }
+    schema = T.StructType(list(tx.schema.fields))
+    for name, column in names.items():
+        counted = column.startswith(("transactions", "card_not_present_last")) or column.endswith("txn_count")
+        kind = T.LongType() if counted else T.IntegerType() if column.startswith(("unique", "same")) else T.DoubleType()
+        schema = schema.add(name, kind)
+    short, long = ((days, days * MICROS_PER_DAY) for days in (short_days, long_days))
+    ordered = tx.repartition("user_id").sortWithinPartitions("user_id", "timestamp", "transaction_id")
+    return calendar_features(ordered.mapInArrow(holder_features(short, long, merchant_history, list(names)), schema))
+
+
+def _divided_holder_features(tx: DataFrame, short_days: int, long_days: int, block_hours: int) -> DataFrame:
     short_us, long_us = short_days * MICROS_PER_DAY, long_days * MICROS_PER_DAY
     block_us = block_hours * MICROS_PER_HOUR
     if short_days > long_days or short_us % block_us or long_us % block_us:

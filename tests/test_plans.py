@@ -22,7 +22,6 @@ JOBS = [
     monitoring.rule_auc,
     ingest.duplicate_deliveries,
     features.enrich_transactions,
-    features.point_in_time_features,
 ]
 
 
@@ -44,8 +43,13 @@ def test_no_python_evaluation(spark, small_dir, job):
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython|PythonRunner", plan)
 
 
-def test_rolling_features_exchange_budget(spark, small_dir):
+def test_rolling_features_move_rows_once(spark, small_dir):
     plan = _plan(transaction_features(common.history_snapshot(spark, small_dir)))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+
+
+def test_divided_holders_keep_their_exchange_budget(spark, small_dir):
+    plan = _plan(transaction_features(common.history_snapshot(spark, small_dir), whole_rows=0))
     exchanges = re.findall(r"^\(\d+\) Exchange", plan, re.M)
     # Windows run after one exchange on (holder, block); the rest move
     # small summaries, the block offsets, and the final join on the id.

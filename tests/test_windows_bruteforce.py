@@ -6,10 +6,14 @@ import math
 import random
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardwatch.functions import additive_score, first_match_reason, first_match_score
-from cardwatch.operators.features import cumulative_user_merchant_stats, transaction_features
+from cardwatch.operators.features import transaction_features
+from cardwatch.operators.feature_store import point_in_time_features
+from cardwatch.operators.whole_holders import frame_starts, whole_groups
 from cardwatch.schemas import TRANSACTION_SCHEMA
 
 UTC = dt.timezone.utc
@@ -54,8 +58,13 @@ def _close(a, b, tol=1e-4):
     return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
 
 
-def test_frame_edges(spark):
-    got = {r["transaction_id"]: r for r in transaction_features(_tx(spark, FRAME_ROWS)).collect()}
+#: Holders with more rows than this are divided over several tasks.
+WHOLE_ROWS = pytest.mark.parametrize("whole_rows", [0, 100, 200_000])
+
+
+@WHOLE_ROWS
+def test_frame_edges(spark, whole_rows):
+    got = {r["transaction_id"]: r for r in transaction_features(_tx(spark, FRAME_ROWS), whole_rows=whole_rows).collect()}
     for tid, want in EXPECTED.items():
         r = got[tid]
         have = (
@@ -143,11 +152,12 @@ def _random_rows(seed, n):
     return rows
 
 
+@WHOLE_ROWS
 @pytest.mark.parametrize("seed", [1, 2])
-def test_features_match_brute_force(spark, seed):
+def test_features_match_brute_force(spark, seed, whole_rows):
     rows = _random_rows(seed, 400)
     want = _brute(rows)
-    df = cumulative_user_merchant_stats(transaction_features(_tx(spark, rows)))
+    df = transaction_features(_tx(spark, rows), merchant_history=True, whole_rows=whole_rows)
     got = {r["transaction_id"]: r.asDict() for r in df.collect()}
     assert len(got) == len(rows)
     for tid, w in want.items():
@@ -201,7 +211,8 @@ def test_trailing_hour_matches_brute_force(spark):
         assert _close(got[r[0]]["frame_amount"], sum(amounts) if amounts else None, 1e-9)
 
 
-def test_features_at_sub_block_boundaries(spark):
+@WHOLE_ROWS
+def test_features_at_sub_block_boundaries(spark, whole_rows):
     # Made-up rows around 2024-01-18 00:00 UTC, a multiple of both 7 and 30
     # days since the epoch, where a frame's maximum switches sub-blocks.
     edge = dt.datetime(2024, 1, 18, tzinfo=UTC)
@@ -213,7 +224,30 @@ def test_features_at_sub_block_boundaries(spark):
         for i, (off, amt) in enumerate(zip(offsets, amounts))
     ]
     want = _brute(rows)
-    got = {r["transaction_id"]: r.asDict() for r in cumulative_user_merchant_stats(transaction_features(_tx(spark, rows))).collect()}
+    found = transaction_features(_tx(spark, rows), merchant_history=True, whole_rows=whole_rows)
+    got = {r["transaction_id"]: r.asDict() for r in found.collect()}
     for tid, w in want.items():
         for col, value in w.items():
             assert _close(got[tid][col], value, 1e-9), (tid, col, got[tid][col], value)
+
+
+def test_whole_groups_are_never_divided():
+    batches = [pa.record_batch([pa.array(list(text))], names=["user_id"]) for text in ("aab", "bb", "", "bcc", "d", "deee", "e")]
+    found = ["".join(table.column("user_id").to_pylist()) for table in whole_groups(iter(batches), "user_id", 4)]
+    assert "".join(found) == "aabbbbccddeeee" and len(found) > 2
+    assert all(left[-1] != right[0] for left, right in zip(found, found[1:]))
+
+
+def test_frames_of_times_far_apart():
+    group = np.array([0, 0, 0, 1, 1, 2])
+    time = np.array([-(10**17), 0, 5, -(10**17), 3 * 10**18, 7])
+    assert frame_starts(group, time, 5).tolist() == [0, 1, 1, 3, 4, 5]
+
+
+def test_new_row_stored_under_another_holder(spark):
+    # Made-up rows: t1 is stored under a holder without new rows, and sent again under u.
+    stored = _tx(spark, [_row("t1", "v", dt.datetime(2024, 1, 1, tzinfo=UTC), "10", "A", "X", True)])
+    new = _tx(spark, [_row(t, "u", dt.datetime(2024, 1, 2, tzinfo=UTC), "20", "A", "X", True) for t in ("t1", "t2")])
+    profiles = spark.createDataFrame([], "user_id string, risk_score double, spending_pattern string")
+    found = {r.transaction_id: (r.user_id, r.transactions_last_30days) for r in point_in_time_features(new, stored, profiles).collect()}
+    assert found == {"t1": ("v", 1), "t2": ("u", 1)}
