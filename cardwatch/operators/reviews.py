@@ -7,7 +7,9 @@ a transaction has the greatest ``reviewed_at`` (ties: greatest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import age_in_days, utc_date
@@ -105,6 +107,43 @@ def review_backlog(queue: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
+def alert_cases(queue: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """Each holder's alerts in cases: an alert at most ``gap`` after the one before it
+    belongs to the same case.
+
+    Alerts in the same stretch of ``gap`` can't be further apart, so they are summed up
+    first.  Only these sums, at most one a stretch, are put in order by holder.
+    """
+    micros = gap // dt.timedelta(microseconds=1)
+    moment = F.struct(F.unix_micros("timestamp").alias("at"), "timestamp", "transaction_id")
+    stretches = queue.groupBy("user_id", F.floor(F.unix_micros("timestamp") / micros).alias("_stretch")).agg(
+        F.min(moment).alias("_first"),
+        F.max(moment).alias("_last"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_if(F.col("verdict").isNull()).alias("open_alerts"),
+        F.sum("amount").alias("alerted_amount"),
+        F.max("fraud_score").alias("top_score"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("_stretch")
+    pause = F.col("_first.at") - F.lag("_last.at").over(in_order)
+    begins = stretches.withColumn("_begins", F.coalesce(pause > micros, F.lit(True)).cast("int"))
+    cases = begins.withColumn("_case", F.sum("_begins").over(in_order)).groupBy("user_id", "_case")
+    return cases.agg(
+        F.min("_first").alias("_first"),
+        F.max("_last.timestamp").alias("last_alert_at"),
+        F.sum("alerts").alias("alerts"),
+        F.sum("open_alerts").alias("open_alerts"),
+        F.sum("alerted_amount").cast("double").alias("alerted_amount"),
+        F.max("top_score").alias("top_score"),
+    ).select(
+        "user_id",
+        F.col("_first.timestamp").alias("opened_at"),
+        "last_alert_at",
+        F.col("_first.transaction_id").alias("first_transaction_id"),
+        "alerts", "open_alerts", "alerted_amount", "top_score",
+    )
+
+
 def reviewer_workload(reviews: DataFrame) -> DataFrame:
     """Per analyst and UTC day: actions, transactions touched, decided and
     confirmed verdicts."""

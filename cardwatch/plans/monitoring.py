@@ -38,6 +38,11 @@ def review_backlog(
     return reviews.review_backlog(_queue(spark, tables_dir), clock(as_of))
 
 
+def alert_cases(spark: SparkSession, tables_dir: str, gap: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Bursts of a holder's alerts, which analysts handle as one case."""
+    return reviews.alert_cases(_queue(spark, tables_dir), gap)
+
+
 def reviewer_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.reviewer_workload(common.reviews(spark, tables_dir))
 

@@ -16,7 +16,7 @@ from cardwatch.schemas import HISTORY_COLUMNS
 from cardwatch.sources import sinks
 from cardwatch.sources.keyed import KeyedTable
 from cardwatch.sources.stored import replace_table
-from cardwatch.sources.tables import read_back, write_table
+from cardwatch.sources.tables import read_back, register_views, write_table
 
 
 def rule_score_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +111,31 @@ def batch_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: How much of each holder's spending raised alerts.
+HOLDER_EXPOSURE = """
+WITH spent AS (SELECT user_id, count(*) AS transactions, sum(amount) AS total FROM transactions GROUP BY user_id),
+     alerted AS (SELECT user_id, count(*) AS alerts, sum(amount) AS total FROM alerts GROUP BY user_id)
+SELECT user_id, transactions, alerts, CAST(spent.total AS DOUBLE) AS total_amount,
+       CAST(alerted.total AS DOUBLE) AS alerted_amount,
+       CAST(alerted.total AS DOUBLE) / nullif(CAST(spent.total AS DOUBLE), 0) AS alerted_share
+FROM spent JOIN alerted USING (user_id)
+"""
+
+
+def analyst_sql_report(spark: SparkSession, tables_dir: str, statement: str = HOLDER_EXPOSURE) -> DataFrame:
+    """The result of an analyst's own SQL query over the views ``transactions`` (the
+    current history) and ``alerts`` (its rule alerts).
+
+    The query runs in a session of its own, so the names neither hide the caller's
+    views nor stay behind.  That session takes over the caller's time zone.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    alerts = rule_score_reason(own, tables_dir).where(F.col("score") > 0.5)
+    register_views(own, {"transactions": common.history(own, tables_dir), "alerts": alerts})
+    return own.sql(statement)
+
+
 def location_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.location_metrics(common.history(spark, tables_dir))
 

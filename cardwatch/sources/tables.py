@@ -70,6 +70,6 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
 
 
 def register_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> None:
-    """Expose DataFrames to ``spark.sql`` under the given names."""
+    """Expose DataFrames of the session to ``spark.sql`` under the given names."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
