@@ -64,7 +64,7 @@ def characters(length: int, gram: int = 16) -> Elements:
         raw, offsets = text_buffer(texts)
         return raw, offsets
 
-    return Elements(of, length, min(gram, length), 2 << 20)
+    return Elements(of, length, min(gram, length), 1 << 19)
 
 
 def keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -31,7 +31,7 @@ def fragments(length: int):
     """The bytes of each of the ``stretches`` of a text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text", 4 << 20):
+        for batch in chunks(batches, "text", 1 << 20):
             rows = []
             for key, text, listed in zip(*(batch.column(i) for i in range(3)), strict=True):
                 data = text.as_buffer()
@@ -156,7 +156,7 @@ def half_keys(elements: Elements):
     """The keys of each fragment's halves; one that it has several times comes twice."""
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "data", 2 << 20):
+        for batch in chunks(batches, "data", 1 << 20):
             raw, offsets = text_buffer(batch.column("data"))
             keys, owners, _ = halves(batch.column("anchor").to_numpy(), raw, offsets, elements)
             order = np.lexsort([keys, owners])
@@ -174,7 +174,7 @@ def string_hashes(elements: Elements):
     """The hash and place of every string of full length in the fragments."""
 
     def list_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "data", 1 << 20):
+        for batch in chunks(batches, "data", 1 << 19):
             raw, offsets = text_buffer(batch.column("data"))
             counts = np.diff(offsets) - elements.length + 1
             inside = ranges(offsets[:-1], counts)
@@ -209,7 +209,7 @@ def match_by_hashes(cut: DataFrame, elements: Elements) -> DataFrame:
     return runs.agg(F.min("place").alias("start"), F.count("*").cast("int").alias("windows")).drop("run")
 
 
-def compare_suffixes(elements: Elements, shard_bytes: int = 3 << 20) -> Comparison:
+def compare_suffixes(elements: Elements, shard_bytes: int = 1 << 20) -> Comparison:
     """Compare stretches by suffix arrays of about ``shard_bytes`` each, and those
     of crowded anchors by hashes."""
 
