@@ -2,9 +2,8 @@
 
 New transactions get the holder's profile fields, the holder's statistics
 over stored history, the holder's history at the same merchant, calendar
-fields and the amount ratio.  Only the holders present in the new rows are
-read from history, so the cost per batch follows the batch, not the
-history.
+fields and the amount ratio.  History is summed up before it meets the new
+rows, so a busy holder sends a few sums over the network, not all its rows.
 """
 
 from __future__ import annotations
@@ -98,13 +97,11 @@ def user_merchant_history(history: DataFrame) -> DataFrame:
 def enrich_transactions(new: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
     """One enriched row per new row (left joins only, each right side unique
     on its key).  NULL numeric columns other than ``amount`` become 0."""
-    holders = new.select("user_id").distinct()
-    own_history = history.join(holders, "user_id", "left_semi")
     prof = profiles.select("user_id", "risk_score", "spending_pattern")
     enriched = (
         new.join(prof, "user_id", "left")
-        .join(user_history_stats(own_history), "user_id", "left")
-        .join(user_merchant_history(own_history), ["user_id", "merchant"], "left")
+        .join(user_history_stats(history), "user_id", "left")
+        .join(user_merchant_history(history), ["user_id", "merchant"], "left")
     )
     enriched = calendar_features(enriched).withColumn(
         "amount_vs_avg_ratio", serving_amount_ratio("amount", "avg_amount_last_30days")
