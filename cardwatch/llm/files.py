@@ -11,7 +11,8 @@ from pyarrow import fs
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri)
+    """Spark's name for S3 is ``s3a``, Arrow's is ``s3``."""
+    return fs.FileSystem.from_uri("s3://" + uri.removeprefix("s3a://") if uri.startswith("s3a://") else uri)
 
 
 @contextmanager

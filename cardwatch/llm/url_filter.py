@@ -7,13 +7,15 @@ and path, trained from a small table of labelled URLs.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
+from importlib import resources
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.expressions import let
@@ -95,48 +97,44 @@ def block_probability(model: PipelineModel, urls: DataFrame, sizes: tuple[int, .
     return scored.withColumn("probability", vector_to_array("probability")[1]).drop("grams", "features", "rawPrediction", "prediction")
 
 
-def labelled_by_rules(urls: DataFrame, most: int = 20_000) -> DataFrame:
-    """A labelled table from URLs that a rule decides: at most ``most``
-    distinct ones of ``urls`` (columns ``host``, ``path``, ``rule``,
-    ``rule_verdict``), in the order of their hashes."""
-    known = urls.where(F.col("rule").isNotNull()).select(
-        "host", "path", (F.col("rule_verdict") == BLOCK).cast("double").alias("blocked")
-    )
-    return known.distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(most)
+def shipped_labels(spark: SparkSession) -> DataFrame:
+    """The labelled URLs that come with this package: ``url`` and ``blocked``.  The
+    hosts are invented; their words are those of real sites of each kind."""
+    with resources.files(__package__).joinpath("labelled_urls.csv").open(encoding="utf-8") as file:
+        rows = [(row["url"], row["blocked"] == "1") for row in csv.DictReader(file)]
+    return spark.createDataFrame(rows, "url string, blocked boolean")
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Mapping[str, str] | None = None,
     labelled: DataFrame | None = None,
-    most_labelled: int = 20_000,
+    block_above: float = 0.7,
     url_column: str = "url",
 ) -> DataFrame:
     """The columns of ``pages`` with ``host``, ``path``, ``rule`` (null if none
     fits), ``verdict`` (allow or block) and ``probability`` of the model.
 
-    ``labelled`` (``url``, ``blocked``) trains the model; without it, the URLs
-    that the rules decide do, so that the model carries the rules over to other
-    hosts.  With labels of one kind only, or none, every URL without a rule gets
-    that kind, or allow.  A null URL has an empty host and path.
+    ``labelled`` (``url``, ``blocked``) trains the model, by default
+    :func:`shipped_labels`.  It blocks URLs with a probability over ``block_above``; at
+    0.7 it errs about as often either way on held-out URLs.  With labels of one kind only, or none, every URL without
+    a rule gets that kind, or allow.  A null URL has an empty host and path.
     """
     rules = RULES if rules is None else rules
     own = pages.select(F.struct("*").alias("_all"), F.col(url_column).cast("string").alias("url"))
     split = own.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     verdicts = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()], F.lit(None))
     ruled = split.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("rule_verdict", verdicts)
-    if labelled is None:
-        training = labelled_by_rules(ruled, most_labelled)
-    else:
-        training = labelled.select(
-            host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("blocked").cast("double")
-        ).where(F.col("blocked").isNotNull())
+    labelled = shipped_labels(pages.sparkSession) if labelled is None else labelled
+    training = labelled.select(
+        host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("blocked").cast("double")
+    ).where(F.col("blocked").isNotNull())
     kinds = [row[0] for row in training.select("blocked").distinct().collect()]
     if len(kinds) > 1:
         scored = block_probability(train_url_model(training), ruled)
     else:
         scored = ruled.withColumn("probability", F.lit(kinds[0] if kinds else 0.0))
-    judged = F.when(F.col("probability") > 0.5, BLOCK).otherwise(ALLOW)
+    judged = F.when(F.col("probability") > block_above, BLOCK).otherwise(ALLOW)
     mine = {
         "host": F.col("host"),
         "path": F.col("path"),

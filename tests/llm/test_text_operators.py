@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardwatch.llm.chat_format import render_conversations
@@ -22,7 +23,7 @@ from cardwatch.llm.substring_dedup import remove_repeated_passages
 from cardwatch.llm.suffix_dedup import remove_repeated_strings
 from cardwatch.llm.suffixes import permuted_common_prefixes, suffix_array
 from cardwatch.llm.tokens import tokenizer_path
-from cardwatch.llm.url_filter import judge_urls
+from cardwatch.llm.url_filter import judge_urls, shipped_labels
 
 SCHEMA = "doc_id long, text string, kept string, key int"
 
@@ -217,6 +218,17 @@ def test_quality(spark, documents, nothing):
     assert [r.kept for r in quality_report(spark.createDataFrame([(1, shouting), (2, calm)], "doc_id int, text string")).orderBy("doc_id").collect()] == [False, True]
 
 
+def test_url_model_on_held_out_urls(spark):
+    labelled = shipped_labels(spark).orderBy(F.xxhash64("url")).collect()
+    wrong = 0
+    for part in range(4):
+        held_out = labelled[part::4]
+        train = [row for i, row in enumerate(labelled) if i % 4 != part]
+        judged = judge_urls(spark.createDataFrame(held_out), rules={}, labelled=spark.createDataFrame(train)).collect()
+        wrong += sum((row.verdict == "block") != row.blocked for row in judged)
+    assert wrong <= len(labelled) * 0.1
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "http://a.com/x": ("a.com", "/x", "com/", "allow"),
