@@ -101,8 +101,9 @@ def shipped_labels(spark: SparkSession) -> DataFrame:
     """The labelled URLs that come with this package: ``url`` and ``blocked``.  The
     hosts are invented; their words are those of real sites of each kind."""
     with resources.files(__package__).joinpath("labelled_urls.csv").open(encoding="utf-8") as file:
-        rows = [(row["url"], row["blocked"] == "1") for row in csv.DictReader(file)]
-    return spark.createDataFrame(rows, "url string, blocked boolean")
+        rows = [(F.lit(row["url"]), F.lit(row["blocked"] == "1")) for row in csv.DictReader(file)]
+    entries = F.array(*[F.struct(url.alias("url"), blocked.alias("blocked")) for url, blocked in rows])
+    return spark.range(1).select(F.inline(entries))
 
 
 def judge_urls(
