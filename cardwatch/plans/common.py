@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.config import new_run_dir, table_home
 from cardwatch.operators.history import current_history
+from cardwatch.operators.reports import run_summary
+from cardwatch.operators.scoring import filter_alerts, scored_columns
+from cardwatch.sources import sinks
 from cardwatch.sources.keyed import KeyedTable
+from cardwatch.sources.stored import replace_table
 from cardwatch.sources.tables import (
     MESSAGES,
     PROFILE_UPDATES,
@@ -14,6 +19,7 @@ from cardwatch.sources.tables import (
     REVIEWS,
     TRANSACTION_LOG,
     scan_table,
+    write_table,
 )
 
 
@@ -44,6 +50,22 @@ def stored_transactions(spark: SparkSession, tables_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{table_home(spark, tables_dir)}/transactions", "transaction_id")
 
 
+def stored_alerts(spark: SparkSession, tables_dir: str, scorer: str = "rules") -> KeyedTable:
+    """The alerts of all rescoring runs with ``scorer``, each alert once."""
+    return KeyedTable(spark, f"{table_home(spark, tables_dir)}/fraud_alerts/{scorer}", "alert_id", buckets=4)
+
+
+def save_rescoring(spark: SparkSession, tables_dir: str, scored: DataFrame, now: Column, scorer: str = "rules") -> DataFrame:
+    """Replace the predictions of ``scorer``, add the alerts to those of earlier runs,
+    log how many rows and alerts there were, and return the scored rows."""
+    home = table_home(spark, tables_dir)
+    predictions = replace_table(spark, home, f"predictions/{scorer}", sinks.prediction_records(scored, now))
+    stored_alerts(spark, tables_dir, scorer).merge(sinks.alert_records(filter_alerts(predictions), now))
+    report = run_summary(predictions).select(now.alias("run_at"), F.lit(scorer).alias("scorer"), "*")
+    write_table(report, f"{home}/rescoring_runs", mode="append")
+    return scored_columns(predictions)
+
+
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, tables_dir, PROFILES)
 

@@ -14,7 +14,6 @@ from cardwatch.operators import reports, scoring, velocity
 from cardwatch.plans import common
 from cardwatch.schemas import HISTORY_COLUMNS
 from cardwatch.sources import sinks
-from cardwatch.sources.keyed import KeyedTable
 from cardwatch.sources.stored import replace_table
 from cardwatch.sources.tables import read_back, register_views, write_table
 
@@ -47,20 +46,7 @@ def batch_rescore_history(
     """Rescore all current transactions with the additive rules, replace the stored
     predictions, add the alerts to those of earlier runs, log what the run did, and
     return the scored rows."""
-    home = table_home(spark, tables_dir)
-    stamp = sinks.clock(now)
-    scored = sinks.prediction_records(_additive(spark, tables_dir), stamp)
-    predictions = replace_table(spark, home, "predictions", scored)
-    alerts = _stored_alerts(spark, tables_dir)
-    alerts.merge(sinks.alert_records(scoring.filter_alerts(predictions), stamp))
-    report = reports.run_summary(predictions).select(stamp.alias("run_at"), "*")
-    write_table(report, f"{home}/rescoring_runs", mode="append")
-    return scoring.scored_columns(predictions)
-
-
-def _stored_alerts(spark: SparkSession, tables_dir: str) -> KeyedTable:
-    """The alerts of all rescoring runs, each alert once."""
-    return KeyedTable(spark, f"{table_home(spark, tables_dir)}/fraud_alerts", "alert_id", buckets=4)
+    return common.save_rescoring(spark, tables_dir, _additive(spark, tables_dir), sinks.clock(now))
 
 
 def fraud_alert_records(
@@ -69,7 +55,7 @@ def fraud_alert_records(
     """The fraud_alerts rows of one additive rescoring run, keyed by alert_id."""
     stamp = sinks.clock(now)
     alerts = sinks.alert_records(scoring.filter_alerts(_additive(spark, tables_dir)), stamp)
-    table = _stored_alerts(spark, tables_dir)
+    table = common.stored_alerts(spark, tables_dir)
     table.merge(alerts)
     stored = table.read()
     return alerts if stored is None else stored.where(F.col("alert_timestamp") == stamp).select(*alerts.columns)

@@ -26,14 +26,14 @@ def test_a_merge_writes_only_the_buckets_that_it_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), "id", buckets=8)
     assert table.read() is None and table.merge(spark.range(0).withColumn("v", F.lit("a"))) == []
     assert len(table.merge(spark.range(200).withColumn("v", F.lit("a")))) == 8
-    before, folders = _files(table.path), table._current()
+    before, folders = _files(table.path), table._listing()[0]
 
     assert table.merge(spark.range(50, 120).withColumn("v", F.lit("a"))) == []
     changed = table.merge(spark.createDataFrame([(3, None)], "id long, v string"))
     assert len(changed) == 1
     # Old files are all as they were, and the other buckets still lie where they did.
     assert before.items() <= _files(table.path).items()
-    assert {b: p for b, p in table._current().items() if b not in changed} == {b: p for b, p in folders.items() if b not in changed}
+    assert {b: p for b, p in table._listing()[0].items() if b not in changed} == {b: p for b, p in folders.items() if b not in changed}
     assert table.merge(spark.createDataFrame([(3, "b"), (777, "b")], "id long, v string"), replace=False)
     rows = {r.id: r.v for r in table.read().select("id", "v").collect()}
     assert rows == {i: "a" for i in range(200)} | {3: None, 777: "b"}
@@ -76,10 +76,10 @@ def test_alerts_of_all_runs_are_kept_once(spark, sf_dir):
     first = reporting.fraud_alert_records(spark, sf_dir).count()
     reporting.batch_rescore_history(spark, sf_dir)
     home = table_home(spark, sf_dir)
-    alerts = KeyedTable(spark, f"{home}/fraud_alerts", "alert_id").read()
+    alerts = common.stored_alerts(spark, sf_dir).read()
     assert first == alerts.count() == alerts.select("alert_id").distinct().count() > 0
-    run = spark.read.parquet(f"{home}/rescoring_runs").orderBy(F.desc("run_at")).first()
-    assert run.alerts_raised == first and run.rows_processed == current_table(spark, home, "predictions").count()
+    run = spark.read.parquet(f"{home}/rescoring_runs").where("scorer = 'rules'").orderBy(F.desc("run_at")).first()
+    assert run.alerts_raised == first and run.rows_processed == current_table(spark, home, "predictions/rules").count()
 
 
 def test_a_repeated_key_does_not_reject_a_record(spark):
