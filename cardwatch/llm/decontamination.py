@@ -2,10 +2,12 @@
 
 Documents are the training side.  Each shard of documents (a bounded batch
 inside a task) gets a suffix array over its words: the word positions in the
-order of the texts that start there.  Every window of every test item is then
-found in it by binary search, which gives all places where it occurs word for
-word.  Shards hold whole documents, so there is no shuffle; the test items are
-a bounded table that travels to the tasks in blocks of a fixed size.
+order of the texts that start there.  Every suffix of every test item is then
+looked up in it by binary search, which gives all places where its first words
+occur.  From there each match is followed to its end, which gives the longest
+passage that a document shares with a single item, and where it lies in both.
+Shards hold whole documents, so there is no shuffle; the test items travel to the
+tasks in blocks of a fixed size.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.sequences import chunks, ranges, text_buffer, word_hashes, word_spans
+from cardwatch.llm.suffixes import suffix_array as sorted_suffixes
+from cardwatch.llm.tables import written
 
 #: Bytes of words once A-Z are lower-cased: digits, a-z and everything outside ASCII.
 WORD_BYTES = np.zeros(256, dtype=bool)
@@ -43,6 +47,31 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(raw, starts, ends), words
 
 
+def joined(numbers: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
+    """The word numbers of all texts, with ``end`` after each text."""
+    return np.insert(numbers, offsets[1:], end)
+
+
+def texts_at(offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which text each place in joined texts belongs to."""
+    return np.searchsorted(offsets[1:] + np.arange(1, len(offsets)), places, side="right")
+
+
+def common_words(text: np.ndarray, places: np.ndarray, other: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many known words ``text`` and ``other`` share from each pair of places
+    on.  ``text`` ends with an unknown word."""
+    shared, todo, step = np.zeros(len(places), np.int64), np.arange(len(places)), np.arange(16)
+    while todo.size:
+        at = shared[todo, None] + step
+        left = text[np.minimum(places[todo, None] + at, len(text) - 1)]
+        right = other[np.minimum(others[todo, None] + at, len(other) - 1)]
+        differs = (left != right) | (left == UNKNOWN)
+        ended = differs.any(axis=1)
+        shared[todo] += np.where(ended, differs.argmax(axis=1), len(step))
+        todo = todo[~ended]
+    return shared
+
+
 @dataclass
 class TestWindows:
     """All distinct windows of a set of test items, and the items of each."""
@@ -52,11 +81,15 @@ class TestWindows:
     lengths: np.ndarray
     item_starts: np.ndarray  #: where the items of each window start in ``items``
     items: np.ndarray
+    offsets: np.ndarray  #: where the words of each item start
+    text: np.ndarray  #: the word numbers of all items, joined
+    suffixes: np.ndarray  #: places in ``text`` in the order of what starts there
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> TestWindows:
         hashes, offsets = hashed_words(texts)
         vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        text = np.append(joined(numbers + 1, offsets, len(vocabulary) + 1), UNKNOWN)
         numbers = np.concatenate([numbers + 1, np.zeros(width, np.int64)])
         counts = np.diff(offsets)
         windows = np.where(counts >= width, counts - width + 1, (counts > 0).astype(np.int64))
@@ -72,8 +105,34 @@ class TestWindows:
             (distinct > 0).sum(axis=1),
             np.searchsorted(pairs[:, 0], np.arange(len(distinct) + 1)),
             pairs[:, 1],
+            offsets,
+            text,
+            sorted_suffixes(text),
         )
 
+    def longest(self, numbers: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The most words that each place in the documents shares with any item,
+        and where in ``text``.
+
+        The longest match stands next to where the place would be sorted in, so the
+        binary search meets it.  It compares only what lies beyond the words that
+        both bounds share with the place.
+        """
+        best, best_at = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        low, high = np.zeros(len(places), np.int64), np.full(len(places), len(self.suffixes))
+        low_shared, high_shared = best.copy(), best.copy()
+        while (todo := np.flatnonzero(low < high)).size:
+            middle = (low[todo] + high[todo]) // 2
+            other = self.suffixes[middle].astype(np.int64)
+            shared = np.minimum(low_shared[todo], high_shared[todo])
+            shared += common_words(numbers, places[todo] + shared, self.text, other + shared)
+            better = shared > best[todo]
+            best[todo[better]], best_at[todo[better]] = shared[better], other[better]
+            right = self.text[other + shared] < numbers[places[todo] + shared]
+            low[todo[right]], low_shared[todo[right]] = middle[right] + 1, shared[right]
+            high[todo[~right]], high_shared[todo[~right]] = middle[~right], shared[~right]
+        return best, best_at
+
 
 def suffix_array(numbers: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
     """``positions`` in the order of the ``depth`` words that start there.
@@ -100,17 +159,18 @@ def find(suffixes: np.ndarray, numbers: np.ndarray, windows: np.ndarray, lengths
     return low
 
 
-def occurrences(hashes: np.ndarray, offsets: np.ndarray, tests: TestWindows) -> tuple[np.ndarray, np.ndarray]:
-    """Every place in the documents where a window occurs: the word position
-    and the window's number."""
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def occurrences(hashes: np.ndarray, offsets: np.ndarray, tests: TestWindows) -> tuple[np.ndarray, ...]:
+    """Every place in the documents where a window occurs, in order: the word
+    position, the window's number, and the longest match from there on with one
+    item: its words, the item and its first word there."""
+    none = (np.zeros(0, np.int64),) * 5
     if not len(hashes) or not len(tests.words):
         return none
     at = np.minimum(np.searchsorted(tests.vocabulary, hashes), len(tests.vocabulary) - 1)
     known = np.where(tests.vocabulary[at] == hashes, at + 1, UNKNOWN)
     # One unknown word after each document ends every match there.
     width = tests.words.shape[1]
-    numbers = np.concatenate([np.insert(known, offsets[1:], UNKNOWN), np.zeros(width, np.int64)])
+    numbers = np.concatenate([joined(known, offsets, UNKNOWN), np.zeros(width, np.int64)])
     # Only suffixes that start like some window can match one.
     head = int(min(3, tests.lengths.min()))
     scale = len(tests.vocabulary) + 1
@@ -123,12 +183,20 @@ def occurrences(hashes: np.ndarray, offsets: np.ndarray, tests: TestWindows) ->
     candidates = candidates[np.isin(starts[candidates], wanted)]
     if not len(candidates):
         return none
-    suffixes = suffix_array(numbers, candidates, width)
-    first = find(suffixes, numbers, tests.words, tests.lengths, after=False)
-    last = find(suffixes, numbers, tests.words, tests.lengths, after=True)
-    places = suffixes[ranges(first, last - first)]
-    document = np.searchsorted(offsets[1:] + np.arange(1, len(offsets)), places, side="right")
-    return places - document, np.repeat(np.arange(len(first)), last - first)
+    order = suffix_array(numbers, candidates, width)
+    first = find(order, numbers, tests.words, tests.lengths, after=False)
+    last = find(order, numbers, tests.words, tests.lengths, after=True)
+    places, windows = order[ranges(first, last - first)], np.repeat(np.arange(len(first)), last - first)
+    in_order = np.lexsort([windows, places])
+    places, windows = places[in_order], windows[in_order]
+    # A shorter item's window is the whole item, so that it can't be followed further.
+    length, item, at = tests.lengths[windows], tests.items[tests.item_starts[windows]], np.zeros(len(places), np.int64)
+    whole = length == width
+    full, again = np.unique(places[whole], return_inverse=True)
+    shared, found = tests.longest(numbers, full)
+    owner = texts_at(tests.offsets, found)
+    length[whole], item[whole], at[whole] = shared[again], owner[again], (found - owner - tests.offsets[owner])[again]
+    return places - texts_at(offsets, places), windows, length, item, at
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
@@ -142,26 +210,28 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[first, 0], reach[last]], axis=1)
 
 
-HITS = "struct<n_words:bigint,spans:array<bigint>,item_ids:array<string>>"
+LONGEST = "struct<words:bigint,start:bigint,item_id:string,item_start:bigint>"
+HITS = f"struct<n_words:bigint,spans:array<bigint>,item_ids:array<string>,longest:{LONGEST}>"
 
 
 def _search(tests: TestWindows, item_ids: np.ndarray, shard_bytes: int):
     """A column function that adds the matches of ``tests`` to those found so
-    far: spans of hit words (start, end, start, end, ...) and item ids."""
+    far: spans of hit words (start, end, start, end, ...), item ids and the
+    longest match with one item."""
 
-    def search(texts: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for text, spans, items in texts:
-            batch = pa.record_batch([text, spans, items], names=["text", "spans", "items"])
-            words, all_spans, all_items = [], [], []
+    def search(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            batch = pa.record_batch(list(columns), names=["text", "spans", "items", "longest"])
+            words, all_spans, all_items, all_longest = [], [], [], []
             for shard in chunks(iter([batch]), "text", shard_bytes):
                 hashes, offsets = hashed_words(shard.column("text"))
-                places, windows = occurrences(hashes, offsets, tests)
-                order = np.argsort(places, kind="stable")
-                places, windows = places[order], windows[order]
+                places, windows, length, item, item_start = occurrences(hashes, offsets, tests)
                 found = np.searchsorted(places, offsets)
                 words.append(np.diff(offsets))
+                before = len(all_spans)
                 all_spans.extend(shard.column("spans").to_pylist())
                 all_items.extend(shard.column("items").to_pylist())
+                all_longest.extend(shard.column("longest").to_pylist())
                 for document in np.flatnonzero(np.diff(found)):
                     here = slice(found[document], found[document + 1])
                     start, which = places[here] - offsets[document], windows[here]
@@ -169,17 +239,26 @@ def _search(tests: TestWindows, item_ids: np.ndarray, shard_bytes: int):
                     which = np.unique(which)
                     first, last = tests.item_starts[which], tests.item_starts[which + 1]
                     matched = item_ids[np.unique(tests.items[ranges(first, last - first)])]
-                    at = len(all_spans) - shard.num_rows + document
+                    at = before + document
                     earlier = np.array(all_spans[at], dtype=np.int64).reshape(-1, 2)
                     all_spans[at] = _merged(np.concatenate([earlier, hit])).ravel().tolist()
                     all_items[at] = sorted({*all_items[at], *matched.tolist()})
+                    best = found[document] + length[here].argmax()
+                    if all_longest[at] is None or length[best] > all_longest[at]["words"]:
+                        all_longest[at] = {
+                            "words": int(length[best]),
+                            "start": int(places[best] - offsets[document]),
+                            "item_id": item_ids[item[best]],
+                            "item_start": int(item_start[best]),
+                        }
             yield pa.StructArray.from_arrays(
                 [
                     pa.array(np.concatenate(words) if words else [], pa.int64()),
                     pa.array(all_spans, pa.list_(pa.int64())),
                     pa.array(all_items, pa.list_(pa.string())),
+                    pa.array(all_longest, batch.schema.field("longest").type),
                 ],
-                names=["n_words", "spans", "item_ids"],
+                names=["n_words", "spans", "item_ids", "longest"],
             )
 
     # Not deterministic, so that a later filter doesn't run it a second time.
@@ -199,18 +278,24 @@ def contamination(
     """How much of each document occurs in test items, word for word.
 
     A window is ``width`` consecutive words of an item, or the whole of a
-    shorter item.  Returns the columns of ``documents`` with ``n_words``,
-    ``n_hit`` (words inside an occurrence of a window), ``longest_match``
-    (words of the longest passage of such words), ``match_spans`` (start and end
-    word of each passage), ``item_ids`` (items with occurring windows, distinct,
-    in string order), ``items_sha256`` (hash of those ids joined by commas) and
-    ``contaminated``.  A column of ``documents`` with one of these names is
-    replaced.
-
-    Items are sent to the tasks in blocks of about ``block_bytes`` of text, each
-    searched in turn, so their number is not limited.  A null or empty text has
-    no words; items without words match nothing; an item without an id counts
-    as the id ''.
+    shorter item.  Returns the columns of ``documents`` with
+
+    * ``n_words``, and ``n_hit``: words inside an occurrence of a window;
+    * ``match_spans``: start and end word of each passage of such words;
+    * ``longest_match``: words of the longest passage that one item has too (at
+      least ``width``, or a whole shorter item), and ``longest_match_at``: its
+      first word in the document, an item with it and its first word there;
+    * ``item_ids``: items with occurring windows, distinct, in string order, and
+      ``items_sha256``: the hash of those ids joined by commas;
+    * ``contaminated``: whether any word is hit.
+
+    A column of ``documents`` with one of these names is replaced.  A null or
+    empty text has no words; items without words match nothing; an item without
+    an id counts as the id ''.
+
+    Items go to the tasks in blocks of about ``block_bytes`` of text.  The driver
+    and the tasks hold one block at a time: after each but the last, the documents
+    are written with what was found so far, so many blocks cost as many readings.
     """
     named = items.select(
         F.coalesce(F.col(item_id_column).cast("string"), F.lit("")).alias("item"),
@@ -219,37 +304,42 @@ def contamination(
     size = named.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0] or 0
     # Hashing spreads the items unevenly, hence twice as many blocks as needed.
     blocks = 1 if size <= block_bytes else 2 * size // block_bytes + 1
-    text = F.col(text_column).cast("string")
-    hits = F.struct(
+    nothing = F.struct(
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<bigint>").alias("spans"),
         F.array().cast("array<string>").alias("item_ids"),
+        F.lit(None).cast(LONGEST).alias("longest"),
     )
-    found = documents.withColumn("_hits", hits)
+    own = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("own")
+    found = documents.select(own, F.col(text_column).cast("string").alias("text"), nothing.alias("hits"))
     for block in range(blocks):
         part = named.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
         ids = np.array(part.column("item").to_pylist(), dtype=object)
-        tests = TestWindows.of(part.column("text").combine_chunks(), width)
-        search = _search(tests, ids, shard_bytes)
-        found = found.withColumn("_hits", search(text, F.col("_hits.spans"), F.col("_hits.item_ids")))
+        search = _search(TestWindows.of(part.column("text").combine_chunks(), width), ids, shard_bytes)
+        found = found.withColumn("hits", search("text", "hits.spans", "hits.item_ids", "hits.longest"))
+        if block < blocks - 1:
+            found = written(found, "benchmark_matches")
     pairs = F.transform(
-        F.sequence(F.lit(0), F.size("_hits.spans") - 2, F.lit(2)),
-        lambda i: F.struct(F.get("_hits.spans", i).alias("start"), F.get("_hits.spans", i + 1).alias("end")),
-    )
-    spans = F.when(F.size("_hits.spans") > 0, pairs).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>"))
-    sizes = F.transform("match_spans", lambda s: s.end - s.start)
-    return (
-        found.withColumns({"n_words": F.col("_hits.n_words"), "match_spans": spans, "item_ids": F.col("_hits.item_ids")})
-        .withColumns(
-            {
-                "n_hit": F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size),
-                "longest_match": F.coalesce(F.array_max(sizes), F.lit(0).cast("long")),
-                "items_sha256": F.sha2(F.array_join("item_ids", ","), 256),
-            }
-        )
-        .withColumn("contaminated", F.col("n_hit") > 0)
-        .drop("_hits")
+        F.sequence(F.lit(0), F.size("hits.spans") - 2, F.lit(2)),
+        lambda i: F.struct(F.get("hits.spans", i).alias("start"), F.get("hits.spans", i + 1).alias("end")),
     )
+    spans = F.when(F.size("hits.spans") > 0, pairs).otherwise(F.array().cast("array<struct<start:bigint,end:bigint>>"))
+    report = {
+        "n_words": F.col("hits.n_words"),
+        "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start),
+        "match_spans": spans,
+        "longest_match": F.coalesce("hits.longest.words", F.lit(0).cast("long")),
+        "longest_match_at": F.when(
+            F.col("hits.longest").isNotNull(), F.struct("hits.longest.start", "hits.longest.item_id", "hits.longest.item_start")
+        ),
+        "item_ids": F.col("hits.item_ids"),
+        "items_sha256": F.sha2(F.array_join("hits.item_ids", ","), 256),
+        "contaminated": F.size("hits.spans") > 0,
+    }
+    kept = [F.col(f"own.`{name}`") for name in documents.columns if name not in report]
+    # In a step of its own, so that no column of the documents is taken for one used here.
+    found = found.select("own", F.struct(*[column.alias(name) for name, column in report.items()]).alias("report"))
+    return found.select(*kept, "report.*")
 
 
 def decontaminate(documents: DataFrame, items: DataFrame, **options) -> DataFrame:

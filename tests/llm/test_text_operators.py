@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -146,9 +147,9 @@ def test_contamination(spark, documents, nothing):
 
     texts = made_up_texts()
     items = [(10, texts[30]), (9, texts[31][:150]), (2, "CHANGED"), (3, None), (4, "..."), (5, "never seen words"), (10, "sun be of")]
-    want = Counter()
+    want, longest = Counter(), {}
     for row in documents.collect():
-        own, gone, found = words(row.text), set(), set()
+        own, gone, found, most = words(row.text), set(), set(), 0
         for item, text in items:
             test = words(text)
             size = min(8, len(test))
@@ -157,12 +158,26 @@ def test_contamination(spark, documents, nothing):
                     if own[at : at + size] == test[start : start + size]:
                         gone.update(range(at, at + size))
                         found.add(str(item))
+                        both = zip(own[at:], test[start:], strict=False)
+                        most = max(most, sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], both)))
         ids = ",".join(sorted(found))
         want[row.doc_id, len(own), len(gone), hashlib.sha256(ids.encode()).hexdigest(), bool(gone)] += 1
+        longest[row.text] = most
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block_bytes in (1 << 20, 300):
         found = contamination(documents, benchmark, width=8, block_bytes=block_bytes).collect()
         assert Counter((r.doc_id, r.n_words, r.n_hit, r.items_sha256, r.contaminated) for r in found) == want
+        assert {r.text: r.longest_match for r in found} == longest
+        for r in found:
+            if r.longest_match:
+                start, item, item_start = r.longest_match_at
+                passage = words(r.text)[start : start + r.longest_match]
+                assert any(passage == words(text)[item_start : item_start + len(passage)] for i, text in items if str(i) == item)
+    # Two items that touch in a document are two matches.
+    touching = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i j k")], "item_id long, text string")
+    joined = spark.createDataFrame([("x a b c d e f g h i j k", 7)], "text string, hits int")
+    row = contamination(joined, touching, width=3).first()
+    assert (row.n_hit, row.longest_match, tuple(row.longest_match_at), row.hits) == (11, 6, (1, "1", 0), 7)
     clean = decontaminate(documents, benchmark, width=8)
     assert clean.columns == documents.columns
     assert clean.count() == sum(n for row, n in want.items() if not row[4])
