@@ -40,10 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere too.  Texts
     without any stay as they are, line ends included."""
-    cut = remove_repeated_passages(docs.withColumn("whole_text", F.col("text")), length=35)
-    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("whole_text"))
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*[changed.get(name, F.col(name)).alias(name) for name in docs.columns])
+    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("own")), length=35)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    columns = []
+    for name in docs.columns:
+        own = F.col(f"own.`{name}`")
+        columns.append(F.when(F.col("n_removed") > 0, changed[name]).otherwise(own).alias(name) if name in changed else own)
+    return cut.select(*columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
