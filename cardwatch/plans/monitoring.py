@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.config import table_home
 from cardwatch.functions import fraud_label, split_bucket
-from cardwatch.operators import evaluation, profiles, reviews, scoring, sketches
+from cardwatch.operators import evaluation, limits, profiles, reviews, risk, scoring, sketches
 from cardwatch.plans import common
 from cardwatch.sources.keyed import KeyedTable
 from cardwatch.sources.sinks import clock
@@ -101,6 +101,17 @@ def score_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_labelled_rule_scores(spark, tables_dir))
 
 
+def tune_amount_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best limit of the high-amount rule for each spending pattern."""
+    return limits.tuned_amount_limits(common.history_snapshot(spark, tables_dir), common.profiles(spark, tables_dir))
+
+
+def monthly_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the table of holders' risk scores at each month's start and return it."""
+    scores = risk.monthly_risk_scores(common.landing_log(spark, tables_dir))
+    return replace_table(spark, table_home(spark, tables_dir), "risk_scores", scores)
+
+
 def approx_merchant_unique_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_merchant_unique_users(common.history(spark, tables_dir))
 

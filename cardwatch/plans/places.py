@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.config import table_home
-from cardwatch.operators import places
+from cardwatch.operators import incidents, places
 from cardwatch.plans import common
 from cardwatch.schemas import PROFILE_COLUMNS
 from cardwatch.sources.stored import replace_table
@@ -25,6 +27,11 @@ def common_purchase_points(spark: SparkSession, tables_dir: str, days: int = 30)
     return places.common_purchase_points(common.history_snapshot(spark, tables_dir), directory, days)
 
 
+def fraud_incidents(spark: SparkSession, tables_dir: str, gap: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Frauds that hang together across holders, for one investigation each."""
+    return incidents.fraud_incidents(common.history(spark, tables_dir), spelling_directory(spark, tables_dir), gap)
+
+
 def learn_holder_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn every holder's profile from the stored transactions, and store all
     profiles: the existing ones as they are, learned ones for holders without."""
