@@ -20,6 +20,7 @@ JOBS = [
     monitoring.review_queue,
     monitoring.profile_as_of_transaction,
     monitoring.rule_auc,
+    monitoring.tune_amount_limits,
     ingest.duplicate_deliveries,
     features.enrich_transactions,
 ]
