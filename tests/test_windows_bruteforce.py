@@ -9,6 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.functions import additive_score, first_match_reason, first_match_score
 from cardwatch.operators.features import transaction_features
@@ -165,6 +166,13 @@ def test_features_match_brute_force(spark, seed, whole_rows):
             assert _close(got[tid][col], value, 1e-9), (tid, col, got[tid][col], value)
 
 
+@WHOLE_ROWS
+def test_all_input_columns_are_kept(spark, whole_rows):
+    rows = _tx(spark, _random_rows(3, 200)).withColumn("_sent", F.col("merchant"))
+    found = transaction_features(rows, merchant_history=True, whole_rows=whole_rows).select(*rows.columns)
+    assert found.count() == 200 and rows.exceptAll(found).isEmpty()
+
+
 RULE_ROWS = [
     ("1000.00", "X", 5.0, 0.1, 0.1),
     ("1000.01", "X", 5.0, 0.7, 0.4),
