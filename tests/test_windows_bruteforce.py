@@ -173,6 +173,12 @@ def test_all_input_columns_are_kept(spark, whole_rows):
     assert found.count() == 200 and rows.exceptAll(found).isEmpty()
 
 
+def test_busy_holders_are_set_apart_without_a_join(spark):
+    found = transaction_features(_tx(spark, _random_rows(4, 300)), whole_rows=100)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "LeftAnti" not in plan and "LeftSemi" not in plan
+
+
 RULE_ROWS = [
     ("1000.00", "X", 5.0, 0.1, 0.1),
     ("1000.01", "X", 5.0, 0.7, 0.4),
