@@ -88,3 +88,12 @@ def test_a_repeated_key_does_not_reject_a_record(spark):
     record = spark.createDataFrame([(0, 1, None, "topic", None, payload)], MESSAGE_TABLE_SCHEMA)
     parsed = parse_records(record).first()
     assert parsed.reason is None and float(parsed.amount) == 2.5
+
+
+def test_only_rejected_records_keep_their_payload(spark, sf_dir, tmp_path):
+    landed = ingest._validated(spark, sf_dir, str(tmp_path))
+    parsed = spark.read.parquet(f"{tmp_path}/parsed")
+    assert parsed.where("reason IS NULL AND payload IS NOT NULL").isEmpty() and not landed.isEmpty()
+    sent = spark.read.parquet(f"{sf_dir}/card_txn_messages.parquet").select("kafka_partition", "kafka_offset", "payload")
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").select(*sent.columns)
+    assert not rejects.isEmpty() and rejects.exceptAll(sent).isEmpty()
