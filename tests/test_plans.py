@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from cardwatch.operators import feature_store
 from cardwatch.operators.features import transaction_features
 from cardwatch.plans import common, features, ingest, monitoring, reporting
 
@@ -57,3 +58,15 @@ def test_divided_holders_keep_their_exchange_budget(spark, small_dir):
     assert len(exchanges) <= 8
     assert "hashpartitioning(user_id" in plan
     assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\), REPARTITION", plan)
+
+
+def test_feature_rows_are_not_exchanged_again(spark, small_dir):
+    history, profiles = common.history_snapshot(spark, small_dir), common.profiles(spark, small_dir)
+    new = history.where("amount > 100")
+    for found in (
+        feature_store.build_feature_store(history, profiles),
+        feature_store.point_in_time_features(new, history, profiles),
+    ):
+        after_features, before = _plan(found).split("MapInArrow", 1)
+        assert "Exchange" not in after_features
+        assert "Exchange" in before

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions import additive_score, first_match_reason, first_match_score
-from cardwatch.operators.features import transaction_features
+from cardwatch.operators.features import USER_MERCHANT_COLUMNS, transaction_features, user_merchant_stats
 from cardwatch.operators.feature_store import point_in_time_features
 from cardwatch.operators.whole_holders import frame_starts, whole_groups
 from cardwatch.schemas import TRANSACTION_SCHEMA
@@ -173,6 +173,17 @@ def test_all_input_columns_are_kept(spark, whole_rows):
     assert found.count() == 200 and rows.exceptAll(found).isEmpty()
 
 
+@WHOLE_ROWS
+def test_merchant_totals_cover_later_rows(spark, whole_rows):
+    rows = _tx(spark, _random_rows(6, 300))
+    found = transaction_features(rows, merchant_totals=True, whole_rows=whole_rows)
+    totals = {(r.user_id, r.merchant): r for r in user_merchant_stats(rows).collect()}
+    for row in found.collect():
+        for name in USER_MERCHANT_COLUMNS:
+            expected = None if row.merchant is None else totals[row.user_id, row.merchant][name]
+            assert row[name] == (None if expected is None else pytest.approx(expected, rel=1e-9, abs=1e-6)), name
+
+
 def test_busy_holders_are_set_apart_without_a_join(spark):
     found = transaction_features(_tx(spark, _random_rows(4, 300)), whole_rows=100)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
