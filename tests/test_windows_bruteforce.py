@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import random
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.functions import additive_score, first_match_reason, first_match_score
+from cardwatch.operators import feature_store
 from cardwatch.operators.features import USER_MERCHANT_COLUMNS, transaction_features, user_merchant_stats
 from cardwatch.operators.feature_store import point_in_time_features
 from cardwatch.operators.whole_holders import frame_starts, whole_groups
@@ -276,3 +278,17 @@ def test_new_row_stored_under_another_holder(spark):
     profiles = spark.createDataFrame([], "user_id string, risk_score double, spending_pattern string")
     found = {r.transaction_id: (r.user_id, r.transactions_last_30days) for r in point_in_time_features(new, stored, profiles).collect()}
     assert found == {"t1": ("v", 1), "t2": ("u", 1)}
+
+
+@pytest.mark.parametrize("whole_rows", [0, 200_000])
+def test_point_in_time_features_return_further_columns(spark, monkeypatch, whole_rows):
+    monkeypatch.setattr(feature_store, "transaction_features", partial(transaction_features, whole_rows=whole_rows))
+    # Made-up rows of one holder, one of them without a merchant.
+    flags = {"a": True, "b": False, "c": None}
+    rows = [_row(t, "u", dt.datetime(2024, 1, 2, tzinfo=UTC), "20", None if t == "a" else "A", "X", True) for t in flags]
+    flag = F.when(F.col("transaction_id") == "a", True).when(F.col("transaction_id") == "b", False)
+    new = _tx(spark, rows).withColumn("is_flagged_fraud", flag)
+    profiles = spark.createDataFrame([], "user_id string, risk_score double, spending_pattern string")
+    found = point_in_time_features(new, new.limit(0), profiles, ("is_flagged_fraud",))
+    assert found.columns == [*feature_store.MODEL_INPUT_COLUMNS, "is_flagged_fraud"]
+    assert {r.transaction_id: r.is_flagged_fraud for r in found.collect()} == flags
